@@ -133,3 +133,8 @@ def decode_codes(measurements: DataFrame, values: DataFrame) -> DataFrame:
         model_manufacturer(F.col("code")).alias("manufacturer"),
     )
     return dims.unionByName(models)
+
+
+def run_decode_codes(spark, root: str) -> DataFrame:
+    from sensorlake.network import read_table
+    return decode_codes(read_table(spark, root, "measurements"), read_table(spark, root, "measurement_values"))

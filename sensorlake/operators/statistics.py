@@ -170,8 +170,9 @@ def dimension_statistics(net: Network, blacklist=None) -> DataFrame:
     s = r.groupBy("dimension").agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
                                    F.min("value").alias("min"), F.max("value").alias("max"))
 
-    def finite(c):
-        return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c).alias(c)
+    def finite(name):
+        c = F.col(name)
+        return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c).alias(name)
 
     return s.select("dimension", dimension_name(F.col("dimension")).alias("name"),
                     dimension_unit(F.col("dimension")).alias("unit"), "count",
@@ -300,7 +301,7 @@ def statistics_snapshot(net: Network, as_of=AS_OF, blacklist=None) -> DataFrame:
     by_rank = (lambda x, y: (x["rank"] - y["rank"]).cast("int"))
     by_count = (lambda x, y: F.when(x["count"] > y["count"], -1).when(x["count"] < y["count"], 1)
                 .otherwise((x["dimension"] - y["dimension"]).cast("int")))
-    pieces = [t, a, f, as_map(by_source, "sources"), as_map(by_country, "countries"),
+    pieces = [t, a, f, as_map(by_source, "sources"), as_map(by_country, "by_country"),
               as_list(cities, "top_cities", by_rank), as_map(reg, "sensor_models"),
               as_map(cal, "calibration_sensor_models"), as_map(levels, "status_levels"),
               as_list(dims, "dimensions", by_count)]
@@ -316,7 +317,7 @@ def statistics_snapshot(net: Network, as_of=AS_OF, blacklist=None) -> DataFrame:
         F.struct(*[F.col(k) for k, _ in ACTIVE_WINDOWS]).alias("active_stations"),
         F.struct(F.col("earliest_measurement").alias("earliest"), F.col("latest_measurement").alias("latest"),
                  *[F.col(k) for k, _ in TIMEFRAMES]).alias("data_coverage"),
-        F.struct(F.col("sources").alias("by_source"), F.col("countries").alias("by_country"),
+        F.struct(F.col("sources").alias("by_source"), F.col("by_country"),
                  "top_cities", "sensor_models", "calibration_sensor_models", "status_levels").alias("distribution"),
         "dimensions",
     )
