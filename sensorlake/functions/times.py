@@ -18,20 +18,12 @@ LOCAL_TZ = "Europe/Vienna"
 def parse_utc(text: Column) -> Column:
     """Parse a device-sent time text to a UTC timestamp; null if it does not fit.
 
-    Fractions below a microsecond are cut; an offset is subtracted.
+    The text must match ``TIME_PATTERN`` exactly; it is then read by Spark's
+    ISO-8601 cast (after adding ':00' seconds where they are missing), which
+    subtracts an offset and cuts fractions below a microsecond.
     """
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i)
-
-    seconds = F.when(g(3) == "", F.lit("00")).otherwise(g(3))
-    fraction = F.rpad(F.substring(g(4), 1, 6), 6, "0")
-    zone = g(5)
-    offset = (F.when((zone == "") | (zone == "Z"), F.lit("+00:00"))
-              .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-              .otherwise(zone))
-    canon = F.concat(g(1), F.lit("T"), g(2), F.lit(":"), seconds, F.lit("."), fraction, offset)
-    parsed = F.try_to_timestamp(canon, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"))
-    return F.when(text.rlike(TIME_PATTERN), parsed)
+    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
+    return F.when(text.rlike(TIME_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def normalize_times(packets: DataFrame) -> DataFrame:
