@@ -55,3 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of a job below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/sensorlake/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
