@@ -1,22 +1,22 @@
 """Shared fixtures: one local session, and the folder holding the scale tables."""
 
 import os
+import sys
 import tempfile
 
 import pytest
 
 from sensorlake.session import build_session
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
-    try:
-        has_dir = session.sparkContext.getCheckpointDir()
-    except Exception:
-        has_dir = None
-    if not has_dir and not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-test-"))
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
