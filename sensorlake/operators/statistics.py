@@ -323,6 +323,10 @@ def statistics_snapshot(net: Network, as_of=AS_OF, blacklist=None) -> DataFrame:
     )
 
 
+def run_statistics_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return statistics_snapshot(Network.read(spark, root))
+
+
 NETWORK_TOTALS_SQL = """
 SELECT (SELECT count(*) FROM countries) AS countries,
        (SELECT count(*) FROM cities) AS cities,
