@@ -117,7 +117,7 @@ def latency_quantiles(log: DataFrame, by: str | None = None, probs=LATENCY_PROBS
     idx = F.lit(nb - 1)
     for i in reversed(range(len(bounds))):
         idx = F.when(d <= F.lit(bounds[i]), F.lit(i)).otherwise(idx)
-    grp = F.lit("all") if by is None or by == "none" else F.col(by).cast("string")
+    grp = F.lit(None).cast("string") if by is None or by == "none" else F.col(by).cast("string")
     agg = r.groupBy(F.window("ts", window).alias("w"), grp.alias("group")).agg(
         *[F.count_if(idx == i).alias(f"c{i}") for i in range(nb)])
     cum = []
