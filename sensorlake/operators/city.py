@@ -41,7 +41,9 @@ def trimmed_mean(readings: DataFrame, keys: list[str], alpha: float = CITY_TRIM_
     the exact percentile keeps a value-to-count map per group, so its memory
     grows with the distinct values of a group, not its rows. The bounds table
     has one row per group and is joined back to the readings for the second,
-    ordinary grouped mean.
+    ordinary grouped mean. The bounds are broadcast: one row per group, and
+    groups are cities (a fixed table) times dimension codes, so the table does
+    not grow with the readings, while shuffling the readings to it would.
     """
     lo, hi = alpha / 2.0, 1.0 - alpha / 2.0
     stats = readings.groupBy(*keys).agg(
@@ -50,7 +52,7 @@ def trimmed_mean(readings: DataFrame, keys: list[str], alpha: float = CITY_TRIM_
         F.count_distinct("station_id").alias("station_count"),
     ).select(*keys, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
              "value_count", "station_count")
-    kept = readings.join(stats, keys) \
+    kept = readings.join(F.broadcast(stats), keys) \
         .filter((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
     return kept.groupBy(*keys).agg(
         F.avg("value").alias("value"),
