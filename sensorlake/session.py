@@ -62,3 +62,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+class Reuse:
+    """Keeps frames that several outputs read (memory, spilling to disk) until released.
+
+    Cached blocks lost with an executor are recomputed from the lineage, so
+    results stay whole; unlike a checkpoint nothing is written to the shared
+    folder. Call ``release`` once the outputs are written.
+    """
+
+    def __init__(self):
+        self.frames = []
+
+    def __call__(self, df):
+        from pyspark import StorageLevel
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.frames.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for df in self.frames:
+            df.unpersist()
+        self.frames = []
