@@ -138,3 +138,32 @@ def decode_codes(measurements: DataFrame, values: DataFrame) -> DataFrame:
 def run_decode_codes(spark, root: str) -> DataFrame:
     from sensorlake.network import read_table
     return decode_codes(read_table(spark, root, "measurements"), read_table(spark, root, "measurement_values"))
+
+
+DECODE_CODES_SQL = """
+WITH d AS (SELECT DISTINCT dimension AS code FROM measurement_values),
+m AS (SELECT DISTINCT sensor_model AS code FROM measurements)
+SELECT 'dimension' AS kind, code,
+  CASE code WHEN 1 THEN 'PM0.1' WHEN 2 THEN 'PM1.0' WHEN 3 THEN 'PM2.5' WHEN 4 THEN 'PM4.0'
+    WHEN 5 THEN 'PM10.0' WHEN 6 THEN 'Humidity' WHEN 7 THEN 'Temperature' WHEN 8 THEN 'VOC Index'
+    WHEN 9 THEN 'NOx Index' WHEN 10 THEN 'Pressure' WHEN 11 THEN 'CO2' WHEN 12 THEN 'Ozone (O3)'
+    WHEN 13 THEN 'Air Quality Index (AQI)' WHEN 14 THEN 'Gas Resistance' WHEN 15 THEN 'Total VOC'
+    WHEN 16 THEN 'Nitrogen Dioxide (NO2)' WHEN 17 THEN 'SGP40 Raw Gas' WHEN 18 THEN 'SGP40 Adjusted Gas'
+    ELSE 'Unknown' END AS name,
+  CASE WHEN code BETWEEN 1 AND 5 THEN 'µg/m³' WHEN code = 6 THEN '%' WHEN code = 7 THEN '°C'
+    WHEN code IN (8, 9, 13) THEN 'Index' WHEN code = 10 THEN 'hPa' WHEN code = 11 THEN 'ppm'
+    WHEN code IN (12, 15, 16) THEN 'ppb' WHEN code IN (14, 17, 18) THEN 'Ω' ELSE 'Unknown' END AS unit,
+  NULL::VARCHAR AS manufacturer
+FROM d
+UNION ALL
+SELECT 'sensor_model', code,
+  CASE code WHEN 1 THEN 'SEN5X' WHEN 2 THEN 'BMP280' WHEN 3 THEN 'BME280' WHEN 4 THEN 'BME680'
+    WHEN 5 THEN 'SCD4X' WHEN 6 THEN 'AHT20' WHEN 7 THEN 'SHT30' WHEN 8 THEN 'SHT31' WHEN 9 THEN 'AGS02MA'
+    WHEN 10 THEN 'SHT4X' WHEN 11 THEN 'SGP40' WHEN 12 THEN 'DHT22' WHEN 13 THEN 'SDS011' WHEN 14 THEN 'SHT35'
+    WHEN 15 THEN 'SPS30' WHEN 16 THEN 'PMS5003' WHEN 17 THEN 'PMS7003' ELSE 'Unknown Sensor' END,
+  NULL::VARCHAR,
+  CASE WHEN code IN (1, 5, 7, 8, 10, 11, 14, 15) THEN 'Sensirion' WHEN code IN (2, 3, 4) THEN 'Bosch Sensortec'
+    WHEN code IN (6, 9, 12) THEN 'ASAIR' WHEN code = 13 THEN 'Nova Fitness' WHEN code IN (16, 17) THEN 'Plantower'
+    END
+FROM m
+"""

@@ -36,8 +36,9 @@ def decimal_value(text: Column) -> Column:
 
 
 def clean_numbers(feed_rows: DataFrame, finite: bool = False) -> DataFrame:
-    """One row per feed value entry with its lenient number."""
-    return feed_rows.select("id", "snapshot_id", F.posexplode("sensordatavalues").alias("position", "e")) \
+    """One row per feed value entry with its lenient number; copies of a feed row count once."""
+    return feed_rows.dropDuplicates(["id", "snapshot_id"]) \
+        .select("id", "snapshot_id", F.posexplode("sensordatavalues").alias("position", "e")) \
         .select("id", "snapshot_id", F.col("position").cast("int").alias("position"),
                 F.col("e.value_type").alias("value_type"),
                 lenient_number(F.col("e.value"), finite).alias("number"))
@@ -46,3 +47,18 @@ def clean_numbers(feed_rows: DataFrame, finite: bool = False) -> DataFrame:
 def run_clean_numbers(spark: SparkSession, root: str) -> DataFrame:
     from sensorlake.network import read_table
     return clean_numbers(read_table(spark, root, "feed_rows"))
+
+
+CLEAN_NUMBERS_SQL = """
+WITH f AS (SELECT DISTINCT ON (id, snapshot_id) id, snapshot_id, sensordatavalues FROM feed_rows),
+e AS (
+  SELECT id, snapshot_id, i AS position, sensordatavalues[i + 1].value_type AS value_type,
+         trim(sensordatavalues[i + 1].value) AS t
+  FROM f, range(len(sensordatavalues)) r(i)
+)
+SELECT id, snapshot_id, CAST(position AS INTEGER) AS position, value_type,
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              OR regexp_full_match(lower(t), '[+-]?(nan|inf|infinity)')
+            THEN TRY_CAST(t AS DOUBLE) END AS number
+FROM e
+"""
