@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.network import read_table
 from sensorlake.session import path_exists
 from sensorlake.streaming.ingest import _trigger, table_stream
 

@@ -127,3 +127,22 @@ def test_running_max_and_global_rank_against_brute_force(spark):
     ranked = {r.i: r.rank for r in global_rank(df, [("k", False), ("i", True)], partitions=4).collect()}
     want = {i: n + 1 for n, (_, i, _, _) in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])))}
     assert ranked == want
+
+
+def test_export_layouts(spark):
+    from sensorlake.operators.current import current_stations
+    from sensorlake.sources.export import current_csv, nest_series, series_csv, stations_csv
+    from sensorlake.operators.statistics import station_summary
+    net = statistics_fixture(spark)
+    series = spark.createDataFrame([("b", T, 3, 1.0), ("a", T, 7, 2.0), ("a", T, 3, 3.0)],
+                                   "device string, time timestamp, dimension int, value double")
+    rows = series_csv(series).collect()
+    assert [(r.device, r.dimension) for r in rows] == [("a", 3), ("a", 7), ("b", 3)]
+    assert rows[0].time_measured == "2024-01-31 00:00"
+    docs = {r.device: [v.dimension for v in r["values"]] for r in nest_series(series).collect()}
+    assert docs == {"a": [3, 7], "b": [3]}
+    cur = current_stations(net, as_of=T, last_active=86400)
+    assert all(r.dimension is not None for r in current_csv(cur).collect())
+    csv = stations_csv(station_summary(net)).collect()
+    assert [r.id for r in csv] == ["station_1", "station_2", "station_3", "station_4"]
+    assert csv[0].measurements_count == 2
