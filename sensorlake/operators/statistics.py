@@ -216,46 +216,65 @@ def run_station_summary(spark: SparkSession, root: str) -> DataFrame:
     return station_summary(Network.read(spark, root))
 
 
-def _metric_rows(net: Network, as_of) -> DataFrame:
-    """The correctable summaries as (metric, source, value) rows."""
-    t = network_totals(net)
-    a = active_station_counts(net, as_of)
-    f = measurement_timeframes(net, as_of)
-    s = stations_by_source(net)
-    simple = ["stations", "measurements", "calibration_measurements", "values", "status_entries"]
-    rows = t.select(F.explode(F.array(*[F.struct(F.lit(k).alias("metric"), F.col(k).cast("long").alias("value"))
-                                        for k in simple])).alias("r"))
-    rows = rows.unionByName(a.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("metric"), F.col(k).alias("value")) for k, _ in ACTIVE_WINDOWS])).alias("r")))
-    rows = rows.unionByName(f.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("metric"), F.col(k).alias("value")) for k, _ in TIMEFRAMES])).alias("r")))
-    rows = rows.select("r.metric", F.lit(None).cast("int").alias("source"), "r.value")
-    return rows.unionByName(s.select(F.lit("source").alias("metric"), "source",
-                                     F.col("stations").alias("value")))
-
-
-def only_devices(net: Network, blacklist: DataFrame) -> Network:
-    """The share of the network that belongs to the listed devices."""
-    from dataclasses import replace
-    devices = blacklist.select("device").distinct()
-    st = net.stations.join(devices, "device", "left_semi")
-    ids = st.select("station_id")
-    m = net.measurements.join(ids, "station_id", "left_semi")
-    return replace(net, stations=st, measurements=m, status=net.status.join(ids, "station_id", "left_semi"))
+def _rows(df: DataFrame, names: list[str]) -> DataFrame:
+    """One-row frame of ``<name>`` and ``<name>_banned`` columns as (metric, total, banned) rows."""
+    return df.select(F.explode(F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("long").alias("total"),
+                                                  F.col(f"{n}_banned").cast("long").alias("banned"))
+                                         for n in names])).alias("r")).select("r.*")
 
 
 def blacklist_corrected_statistics(net: Network, blacklist: DataFrame, as_of=AS_OF) -> DataFrame:
     """Stored summaries minus the blacklisted devices' share, floored at 0.
 
-    Source groups that reach 0 are dropped. Equal, metric by metric, to
-    computing the summaries with the blacklist applied first.
+    Each table is read once: rows carry a flag for belonging to a blacklisted
+    station, and every summary is computed as a plain count and a count of
+    flagged rows side by side, so the correction costs no second pass. Source
+    groups that reach 0 are dropped. Equal, metric by metric, to computing the
+    summaries with the blacklist applied first.
     """
-    plain = _metric_rows(net, as_of)
-    share = _metric_rows(only_devices(net, blacklist), as_of).withColumnRenamed("value", "_share")
-    keys = (F.col("p.metric") == F.col("s.metric")) & F.col("p.source").eqNullSafe(F.col("s.source"))
-    out = plain.alias("p").join(share.alias("s"), keys, "left").select(
-        F.col("p.metric").alias("metric"), F.col("p.source").alias("source"),
-        F.greatest(F.lit(0), F.col("p.value") - F.coalesce(F.col("s._share"), F.lit(0))).cast("long").alias("value"))
+    banned = net.stations.join(blacklist.select("device").distinct(), "device", "left_semi") \
+        .select("station_id", F.lit(True).alias("_b"))
+    flag = F.coalesce(F.col("_b"), F.lit(False))
+    st = net.stations.join(banned, "station_id", "left").withColumn("_b", flag)
+    m = net.measurements.join(banned, "station_id", "left").withColumn("_b", flag)
+    status = net.status.join(banned, "station_id", "left").withColumn("_b", flag)
+    b, reg, cal = F.col("_b"), ~F.col("is_calibration"), F.col("is_calibration")
+
+    s_counts = st.agg(F.count(F.lit(1)).alias("stations"), F.count_if(b).alias("stations_banned"),
+                      *[F.count_if(_since("last_active", as_of, span)).alias(k) for k, span in ACTIVE_WINDOWS],
+                      *[F.count_if(_since("last_active", as_of, span) & b).alias(f"{k}_banned")
+                        for k, span in ACTIVE_WINDOWS])
+    m_counts = m.agg(F.count_if(reg).alias("measurements"), F.count_if(reg & b).alias("measurements_banned"),
+                     F.count_if(cal).alias("calibration_measurements"),
+                     F.count_if(cal & b).alias("calibration_measurements_banned"),
+                     *[F.count_if(reg & _since("time_measured", as_of, span)).alias(k) for k, span in TIMEFRAMES],
+                     *[F.count_if(reg & _since("time_measured", as_of, span) & b).alias(f"{k}_banned")
+                       for k, span in TIMEFRAMES])
+    t_counts = status.agg(F.count(F.lit(1)).alias("status_entries"), F.count_if(b).alias("status_entries_banned"))
+
+    both = F.col("measurement_id").isNotNull() & F.col("calibration_measurement_id").isNotNull()
+    parents = F.filter(F.array(
+        F.struct(F.col("measurement_id").alias("pid"), F.lit(False).alias("cal")),
+        F.struct(F.col("calibration_measurement_id").alias("pid"), F.lit(True).alias("cal")),
+    ), lambda p: p["pid"].isNotNull())
+    vx = net.values.select("value_id", both.alias("_both"), F.explode(parents).alias("p")).select(
+        "value_id", "_both", F.col("p.pid").alias("measurement_id"), F.col("p.cal").alias("is_calibration"))
+    vj = vx.join(m.select("measurement_id", "is_calibration", "_b"), ["measurement_id", "is_calibration"])
+    single = ~F.col("_both")
+    v_counts = vj.agg(
+        (F.count_if(single) + F.count_distinct(F.when(F.col("_both"), F.col("value_id")))).alias("values"),
+        (F.count_if(single & b) + F.count_distinct(F.when(F.col("_both"), F.col("value_id")))
+         - F.count_distinct(F.when(F.col("_both") & ~b, F.col("value_id")))).alias("values_banned"))
+
+    rows = _rows(s_counts, ["stations"] + [k for k, _ in ACTIVE_WINDOWS]) \
+        .unionByName(_rows(m_counts, ["measurements", "calibration_measurements"] + [k for k, _ in TIMEFRAMES])) \
+        .unionByName(_rows(t_counts, ["status_entries"])).unionByName(_rows(v_counts, ["values"])) \
+        .select("metric", F.lit(None).cast("int").alias("source"), "total", "banned")
+    src = F.when(F.col("source").isin(1, 2, 3), F.col("source")).cast("int")
+    by_source = st.groupBy(src.alias("source")).agg(F.count(F.lit(1)).alias("total"), F.count_if(b).alias("banned")) \
+        .select(F.lit("source").alias("metric"), "source", "total", "banned")
+    out = rows.unionByName(by_source).select(
+        "metric", "source", F.greatest(F.lit(0), F.col("total") - F.col("banned")).cast("long").alias("value"))
     return out.filter((F.col("metric") != "source") | (F.col("value") > 0))
 
 
