@@ -1,8 +1,8 @@
-"""Data-quality views over the stored facts: repeated natural keys and late arrivals."""
+"""Data-quality views over the stored facts: repeated natural keys, late arrivals, daily coverage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.network import Network
@@ -40,6 +40,44 @@ def run_late_measurements(spark: SparkSession, root: str) -> DataFrame:
     return late_measurements(Network.read(spark, root))
 
 
+def station_daily_coverage(net: Network) -> DataFrame:
+    """Per station and UTC day: regular measurements, first and last time, and the longest gap.
+
+    The gap is the longest time between consecutive measurement times within
+    the day (null with a single measurement), found with a lag over
+    (station, day) windows, so one window never holds more than one
+    station-day. Days without measurements give no row; a silent sensor shows
+    as a missing day or a long gap.
+    """
+    m = net.channel(False).filter(F.col("time_measured").isNotNull()) \
+        .select("station_id", "time_measured", F.to_date("time_measured").alias("date"))
+    w = Window.partitionBy("station_id", "date").orderBy("time_measured")
+    gaps = m.withColumn("_gap", (F.unix_micros("time_measured") - F.unix_micros(F.lag("time_measured").over(w)))
+                        / F.lit(1e6))
+    per = gaps.groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("measurements"), F.min("time_measured").alias("first_measured"),
+        F.max("time_measured").alias("last_measured"), F.max("_gap").alias("longest_gap_s"))
+    return per.join(net.stations.select("station_id", "device"), "station_id").select(
+        "device", "date", "measurements", "first_measured", "last_measured", "longest_gap_s")
+
+
+def run_station_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return station_daily_coverage(Network.read(spark, root))
+
+
+STATION_DAILY_COVERAGE_SQL = """
+WITH m AS (
+  SELECT station_id, time_measured, CAST(time_measured AS DATE) AS date,
+         (epoch_us(time_measured) - epoch_us(lag(time_measured) OVER (
+            PARTITION BY station_id, CAST(time_measured AS DATE) ORDER BY time_measured))) / 1e6 AS gap
+  FROM measurements WHERE NOT is_calibration AND time_measured IS NOT NULL
+)
+SELECT s.device, m.date, count(*) AS measurements, min(m.time_measured) AS first_measured,
+       max(m.time_measured) AS last_measured, max(m.gap) AS longest_gap_s
+FROM m JOIN stations s ON m.station_id = s.station_id
+GROUP BY s.device, m.date
+"""
+
 DUPLICATE_MEASUREMENT_KEYS_SQL = """
 SELECT station_id, time_measured, sensor_model, is_calibration, count(*) AS rows,
        min(measurement_id) AS first_id, min(time_received) AS first_received,

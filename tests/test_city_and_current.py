@@ -141,3 +141,16 @@ def test_historical_bucket_bounds(spark):
     assert len(nan_rows) == 1 and np.isnan(nan_rows[0].value)
     with pytest.raises(ValueError):
         historical_averages(net, devices=[" "])
+
+
+def test_daily_coverage_longest_gap(spark):
+    from sensorlake.operators.quality import station_daily_coverage
+    b = Builder()
+    times = [dt.datetime(2024, 1, 30, 0, 0), dt.datetime(2024, 1, 30, 0, 5), dt.datetime(2024, 1, 30, 2, 5),
+             dt.datetime(2024, 1, 31, 23, 59)]
+    for t in times:
+        b.add(1, t, 13, {3: 1.0})
+    b.add(1, dt.datetime(2024, 1, 30, 1, 0), 13, {3: 1.0}, calibration=True)
+    net = network(spark, [(1, "a", "1", "k", T, 1, 1)], b.measurements, b.values)
+    got = {r.date.day: (r.measurements, r.longest_gap_s) for r in station_daily_coverage(net).collect()}
+    assert got == {30: (3, 7200.0), 31: (1, None)}
