@@ -77,3 +77,18 @@ def utc_text(ts: Column, precision: str = "seconds") -> Column:
     pattern = {"seconds": "yyyy-MM-dd HH:mm:ss", "minutes": "yyyy-MM-dd HH:mm",
                "micros": "yyyy-MM-dd HH:mm:ss.SSSSSS"}[precision]
     return F.date_format(ts, pattern)
+
+
+LOCALIZE_TIMES_SQL = """
+WITH s AS (
+  SELECT station_id, last_active, timezone('Europe/Vienna', last_active) AS wall,
+         CAST(floor((epoch(timezone('Europe/Vienna', last_active)) - epoch(last_active)) / 60) AS BIGINT) AS off
+  FROM stations
+)
+SELECT station_id, last_active,
+       CASE WHEN last_active IS NOT NULL THEN
+         strftime(wall, '%Y-%m-%dT%H:%M:%S') || CASE WHEN off < 0 THEN '-' ELSE '+' END
+         || lpad(CAST(abs(off) // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(abs(off) % 60 AS VARCHAR), 2, '0')
+       END AS local
+FROM s
+"""
