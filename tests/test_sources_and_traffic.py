@@ -146,3 +146,17 @@ def test_export_layouts(spark):
     csv = stations_csv(station_summary(net)).collect()
     assert [r.id for r in csv] == ["station_1", "station_2", "station_3", "station_4"]
     assert csv[0].measurements_count == 2
+
+
+def test_pending_archive_files_newest_first(spark):
+    from sensorlake.sources.archive import pending_archive_files
+    html = '<a href="2024-01-02_sds011_sensor_7.csv">a</a><a href="2024-01-03_sds011_sensor_7.csv">b</a>' \
+           '<a href="2024-01-03_dht22_sensor_8.csv">c</a><a href="2024-01-01_sds011_sensor_9.csv">d</a>'
+    files = spark.createDataFrame([(1, "archive/x/", T, html)], FILES)
+    stations = spark.createDataFrame([("7",), ("8",)], "device string")
+    known = spark.createDataFrame([("https://a.example/y/2024-01-04_sds011_sensor_8.csv",)], "url string")
+    loaded = spark.createDataFrame([("2024-01-02_sds011_sensor_7.csv",)], "name string")
+    got = [(r.rank, r.url.split("/")[-1], r.sensor_id)
+           for r in pending_archive_files(files, stations, known, loaded, "https://a.example/").orderBy("rank").collect()]
+    assert got == [(1, "2024-01-04_sds011_sensor_8.csv", "8"), (2, "2024-01-03_dht22_sensor_8.csv", "8"),
+                   (3, "2024-01-03_sds011_sensor_7.csv", "7")]
