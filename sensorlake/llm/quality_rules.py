@@ -94,7 +94,8 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text") -> DataFram
     has no words and fails the word rule.
     """
     template, of, counts = (free_name(docs, c) for c in ("template", "host", "counts"))
-    templates = template_lines(docs, host, text).withColumnsRenamed({"template": template, "host": of})
+    # Written first: the planner then knows its size, and the texts stay where they are when it is small.
+    templates = written(template_lines(docs, host, text), "templates").withColumnsRenamed({"template": template, "host": of})
     own = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(F.col(template), _line_hash(x)))
     judged = docs.join(templates, F.col(host).eqNullSafe(F.col(of)), "left") \
         .withColumn(counts, text_counts(text)) \
