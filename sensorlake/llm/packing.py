@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import random
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -31,7 +33,9 @@ ROUNDS = 2
 POPULATION = 3
 OFFSPRING = 6
 # Words whose ids a task remembers.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 500_000
+# Marks that end the run of letters or digits before them.
+MARKS = b".,!?;:#$%&*|)"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -39,27 +43,45 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordIds(dict):
     """Ids of words as little-endian 32-bit bytes, found once for each word.
 
-    The tokenizer splits at white space and never looks across it, so a text's
-    ids are those of its words in a row. Strings of special tokens in a text are
+    The tokenizer splits at white space and between a letter or digit and the
+    marks after it, ignores case and never looks across a split, so a text's ids
+    are those of its words in a row. Strings of special tokens in a text are
     ordinary text.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _find(self, word: bytes) -> bytes:
+        stem = word.rstrip(MARKS)
+        text = stem.decode("utf-8")
+        if stem != word and text[-1:].isalnum():
+            return self[stem] + self[word[len(stem):]]
+        if stem == word and text.isalpha():  # one run of letters is one word of the model
+            if not text.isascii():
+                text = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+            if text.isalpha():
+                letters = text if text.isascii() else self.as_bytes.pre_tokenize_str(text)[0][0]
+                ids = [t.id for t in self.model.tokenize(letters)]
+                return struct.pack(f"<{len(ids)}I", *ids)
+        ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        found = self._find(word)
         if len(self) >= WORDS_KEPT:
             self.clear()
-        self[word] = packed
-        return packed
+        self[word] = found
+        return found
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode("utf-8").split())) + END_ID.to_bytes(4, "little")
+        words = (text or "").encode("utf-8").lower().split()  # bytes: ASCII case and white space only
+        return b"".join(map(self.__getitem__, words)) + END_ID.to_bytes(4, "little")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text: str = "text", size: int = SEQUENCE) -> DataFrame:
