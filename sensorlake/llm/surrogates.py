@@ -110,7 +110,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = written(found.distinct().withColumn("kind", _kind(F.col("value"))), "entities")
     names = distinct_surrogates(found.select("kind", "value").distinct(), key)
     rows = found.join(names, ["kind", "value"]).groupBy(a, b).agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias(new))
-    joined = docs.withColumns({a: content["a"], b: content["b"]}).join(written(rows, "replacements"), [a, b], "left")
+    # Always merged: the join then behaves alike at every size, instead of shuffling the texts from some size on.
+    joined = docs.withColumns({a: content["a"], b: content["b"]}).join(written(rows, "replacements").hint("merge"), [a, b], "left")
     pieces = F.zip_with(F.split(text, ENTITY, -1), F.col(new), lambda gap, s: F.concat(gap, F.coalesce(s["surrogate"], F.lit(""))))
     return joined.withColumns({text: F.when(F.col(new).isNull(), F.col(text)).otherwise(F.array_join(pieces, "")),
                                "replaced": F.coalesce(F.array_size(new), F.lit(0))}).drop(a, b, new)
