@@ -50,9 +50,9 @@ def trimmed_mean(readings: DataFrame, keys: list[str], alpha: float = CITY_TRIM_
         F.percentile(F.col("value"), F.array(F.lit(lo), F.lit(hi))).alias("_b"),
         F.count(F.lit(1)).alias("value_count"),
         F.count_distinct("station_id").alias("station_count"),
-    ).select(*keys, F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+    ).select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
              "value_count", "station_count")
-    kept = readings.join(F.broadcast(stats), keys) \
+    kept = readings.join(stats, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]) \
         .filter((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
     return kept.groupBy(*keys).agg(
         F.avg("value").alias("value"),

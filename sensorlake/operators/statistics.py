@@ -301,8 +301,8 @@ def statistics_snapshot(net: Network, as_of=AS_OF, blacklist=None) -> DataFrame:
     by_country = stations_by_country(net, blacklist).select(
         F.struct(F.col("country").alias("k"), F.col("stations").alias("v")).alias("e"))
     models = sensor_model_counts(net, blacklist)
-    levels = status_by_level(net, blacklist).filter(F.col("level_key").isNotNull()).select(
-        F.struct(F.col("level_key").alias("k"), F.col("entries").alias("v")).alias("e"))
+    levels = status_by_level(net, blacklist).select(
+        F.struct(F.coalesce("level_key", F.lit("unknown")).alias("k"), F.col("entries").alias("v")).alias("e"))
     cities = top_cities(net, 10, blacklist).select(F.struct("rank", "city", "country", "stations").alias("e"))
     dims = dimension_statistics(net, blacklist).select(
         F.struct("dimension", "name", "unit", "count", "mean", "min", "max").alias("e"))

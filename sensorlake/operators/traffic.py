@@ -24,7 +24,7 @@ def unique_requests(log: DataFrame) -> DataFrame:
 
 def display_path(path: Column) -> Column:
     """The path with one leading '/v1' removed ('/' if nothing is left)."""
-    rest = F.when(path.startswith("/v1"), F.substring(path, 4, 1 << 20)).otherwise(path)
+    rest = F.regexp_replace(path, "^/v1(?=/|$)", "")
     return F.when(rest == "", F.lit("/")).otherwise(rest)
 
 

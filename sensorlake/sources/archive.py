@@ -75,7 +75,7 @@ def archive_manifest(landed_files: DataFrame, base: str = ARCHIVE_BASE) -> DataF
     """Directory and CSV file links of crawled listing pages, as absolute URLs."""
     base = base if base.endswith("/") else base + "/"
     pages = landed_files.filter(F.col("path").endswith("/") & F.col("path").startswith("archive/"))
-    page_url = F.concat(F.lit(base), F.substring(F.col("path"), len("archive/") + 1, 1 << 20))
+    page_url = F.concat(F.lit(base), F.substring(F.col("path"), len("archive/") + 1, F.length("path")))
     links = pages.select(page_url.alias("page"), F.explode(F.regexp_extract_all(
         F.col("content"), F.lit(r"""<a\s[^>]*?href\s*=\s*"([^"]*)\""""), F.lit(1))).alias("link"))
     is_dir = F.col("link").rlike(r"^(\d{4}|\d{4}-\d{2}-\d{2})/$")

@@ -58,18 +58,19 @@ class Builder:
 
 
 def statistics_fixture(spark) -> Network:
-    """Four stations in two cities with regular, calibration and status rows."""
-    h, d = dt.timedelta(hours=1), dt.timedelta(days=1)
-    stations = [(1, "station_1", "1.0", "k1", T - dt.timedelta(minutes=30), 1, 1),
-                (2, "station_2", "2.0", "k2", T - 12 * h, 3, 1),
-                (3, "station_3", "1.5", "k3", T - 3 * d, 2, 2),
-                (4, "station_4", "1.0", "k4", T - 40 * d, 1, 2)]
+    """Four stations, one of them in Vienna: two active now, one last week and one last month."""
+    minute, day = dt.timedelta(minutes=1), dt.timedelta(days=1)
+    stations = [(11, "bridge", None, None, T - 20 * day, 3, 2), (12, "garden", "3.1", "g", T - 50 * minute, 1, 1),
+                (13, "roof", "3.2", "r", T - 10 * minute, 2, 2), (14, "school", "2.9", "s", T - 6 * day, 1, 2)]
     b = Builder()
-    b.add(1, T - 2 * h, 13, {3: 15.5, 5: 20.3, 7: 22.0})
-    b.add(2, T - 10 * h, 3, {3: 12.0, 6: 65.0})
-    b.add(3, T - 2 * d, 13, {3: 18.0}, location_id=2)
-    b.add(1, T - 5 * d, 13, {3: 10.0})
-    b.add(4, T - 40 * d, 3, {7: 15.0}, location_id=2)
-    b.add(1, T - h, 13, {3: 14.5}, calibration=True)
-    status = [(1, 1, T - h, 1, "online"), (2, 1, T - 3 * h, 1, "online"), (3, 2, T - 2 * h, 2, "warning")]
+    b.add(13, T - 20 * minute, 13, {3: 8.0, 5: 11.0}, location_id=2)
+    b.add(13, T - 3 * day, 13, {3: 6.0}, location_id=2)
+    b.add(12, T - 50 * minute, 3, {7: 4.5})
+    b.add(14, T - 6 * day, 3, {3: 10.0, 7: 1.5}, location_id=2)
+    b.add(14, T - 25 * day, 13, {5: 30.0}, location_id=2)
+    b.add(11, T - 20 * day, 13, {3: 16.0}, location_id=2)
+    b.add(12, T - 120 * minute, 13, {3: 9.0}, calibration=True)
+    b.add(13, T - 180 * minute, 13, {5: 12.0}, calibration=True, location_id=2)
+    status = [(1, 13, T - 60 * minute, 3, "low battery"), (2, 12, T - 2 * day, 1, "started"),
+              (3, 12, T - 3 * day, 1, "started"), (4, 11, T - 21 * day, None, "retry")]
     return network(spark, stations, b.measurements, b.values, status)

@@ -144,8 +144,8 @@ def test_export_layouts(spark):
     cur = current_stations(net, as_of=T, last_active=86400)
     assert all(r.dimension is not None for r in current_csv(cur).collect())
     csv = stations_csv(station_summary(net)).collect()
-    assert [r.id for r in csv] == ["station_1", "station_2", "station_3", "station_4"]
-    assert csv[0].measurements_count == 2
+    assert [r.id for r in csv] == ["bridge", "garden", "roof", "school"]
+    assert csv[0].measurements_count == 1
 
 
 def test_pending_archive_files_newest_first(spark):
