@@ -46,23 +46,23 @@ def test_trim_against_numpy(spark):
 
 def _two_stations(spark, nan=False):
     b = Builder()
-    b.add(1, T, 13, {2: 10.5, 3: 5.2, 7: 22.0})
-    b.add(2, T, 13, {2: 15.0, 3: 8.0} if not nan else {2: 15.0, 3: float("nan")})
-    stations = [(1, "test_station_1", "1.0", "k", T, 1, 1), (2, "test_station_2", "1.0", "k", T, 1, 1)]
+    b.add(1, T, 13, {3: 12.5, 5: 31.0})
+    b.add(2, T, 13, {3: float("nan") if nan else 13.5, 5: 44.0, 6: 71.0})
+    stations = [(1, "attic", "4.2", "a", T, 1, 1), (2, "yard", "4.1", "y", T, 1, 1)]
     return network(spark, stations, b.measurements, b.values)
 
 
 def test_city_current_two_stations_keep_only_single_value_dimension(spark):
     rows = city_current(_two_stations(spark), as_of=T, lookback="1 hour").collect()
     assert [(r.city_slug, r.dimension, r.value, r.value_count, r.station_count) for r in rows] == [
-        ("vienna", 7, 22.0, 1, 1)]
+        ("vienna", 6, 71.0, 1, 1)]
     counts = {r.city_slug: r.stations for r in city_station_counts(_two_stations(spark)).collect()}
     assert counts == {"vienna": 2, "berlin": 0}
 
 
 def test_city_current_blacklist_removes_first(spark):
-    rows = city_current(_two_stations(spark), as_of=T, blacklist=["test_station_2"]).collect()
-    assert sorted((r.dimension, r.value) for r in rows) == [(2, 10.5), (3, 5.2), (7, 22.0)]
+    rows = city_current(_two_stations(spark), as_of=T, blacklist=["yard"]).collect()
+    assert sorted((r.dimension, r.value) for r in rows) == [(3, 12.5), (5, 31.0)]
 
 
 def test_latest_is_equality_with_last_active(spark):
@@ -82,13 +82,13 @@ def test_latest_is_equality_with_last_active(spark):
 
 def test_current_stations_and_info(spark):
     b = Builder()
-    b.add(1, T, 13, {2: 10.5, 3: 5.2, 7: 22.0})
+    b.add(1, T, 13, {3: 12.5, 5: 31.0})
     b.add(1, T, 13, {2: 9.8, 3: 4.9}, calibration=True)
-    stations = [(1, "test_station_1", "1.0", "k", T, None, 1), (2, "quiet", "1.0", "k", T, 1, 1)]
+    stations = [(1, "attic", "4.2", "a", T, None, 1), (2, "quiet", "1.0", "k", T, 1, 1)]
     net = network(spark, stations, b.measurements, b.values)
     rows = current_stations(net, as_of=T).collect()
-    assert sorted((r.device, r.dimension) for r in rows if r.device == "test_station_1") == [
-        ("test_station_1", 2), ("test_station_1", 3), ("test_station_1", 7)]
+    assert sorted((r.device, r.dimension) for r in rows if r.device == "attic") == [
+        ("attic", 3), ("attic", 5)]
     assert [(r.lat, r.lon, r.height) for r in rows][0] == (48.2082, 16.3738, 100.0)
     quiet = [r for r in rows if r.device == "quiet"]
     assert len(quiet) == 1 and quiet[0].dimension is None and quiet[0].calibration is None
@@ -97,7 +97,7 @@ def test_current_stations_and_info(spark):
     with_cal = current_stations(net, as_of=T, calibration_data=True).filter("calibration").count()
     assert with_cal == 2
     info = {r.device: r for r in station_info(net).collect()}
-    assert info["test_station_1"].sensors[0]["data"] == {2: 10.5, 3: 5.2, 7: 22.0}
+    assert info["attic"].sensors[0]["data"] == {3: 12.5, 5: 31.0}
     assert info["quiet"].sensors == []
 
 
