@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Optional sign, digits with optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # NaN and infinities, any case, with optional sign.
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
+
+
+def strip(text: Column) -> Column:
+    """``text`` without white space around it: spaces, tabs and line breaks."""
+    return F.trim(text, F.lit(" \t\n\x0b\f\r"))
 
 
 def lenient_number(text: Column, finite: bool = False) -> Column:
@@ -17,7 +22,7 @@ def lenient_number(text: Column, finite: bool = False) -> Column:
     Anything else, empty text and null give null. With ``finite`` NaN and the
     infinities give null too.
     """
-    t = F.trim(text)
+    t = strip(text)
     ok = t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_PATTERN)
     number = F.when(ok, t.try_cast("double"))
     if finite:
@@ -30,7 +35,7 @@ def decimal_value(text: Column) -> Column:
 
     Surrounding white space is allowed; empty and other text give null.
     """
-    t = F.trim(text)
+    t = strip(text)
     return (F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
             .when(F.lower(t) == "nan", F.lit(float("nan"))))
 
@@ -53,7 +58,7 @@ CLEAN_NUMBERS_SQL = """
 WITH f AS (SELECT DISTINCT ON (id, snapshot_id) id, snapshot_id, sensordatavalues FROM feed_rows),
 e AS (
   SELECT id, snapshot_id, i AS position, sensordatavalues[i + 1].value_type AS value_type,
-         trim(sensordatavalues[i + 1].value) AS t
+         trim(sensordatavalues[i + 1].value, E' \\t\\n\\f\\r') AS t
   FROM f, range(len(sensordatavalues)) r(i)
 )
 SELECT id, snapshot_id, CAST(position AS INTEGER) AS position, value_type,

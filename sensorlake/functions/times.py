@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date, 'T' or space, HH:MM, optional :SS with optional fraction,
 # then nothing (UTC), 'Z', or an offset +HH:MM / +HHMM.
-TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:?\d{2})?$"
+TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:?\d{2})?\z"
 
 LOCAL_TZ = "Europe/Vienna"
 
 
-def parse_utc(text: Column) -> Column:
+def parse_utc(text: Column, zone: bool = True) -> Column:
     """Parse a device-sent time text to a UTC timestamp; null if it does not fit.
 
+    Without ``zone`` a text that names a zone or an offset does not fit.
+
     The text must match ``TIME_PATTERN`` exactly; it is then read by Spark's
     ISO-8601 cast (after adding ':00' seconds where they are missing), which
     subtracts an offset and cuts fractions below a microsecond.
     """
     with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
-    return F.when(text.rlike(TIME_PATTERN), with_seconds.try_cast("timestamp"))
+    fits = text.rlike(TIME_PATTERN)
+    if not zone:
+        fits = fits & ~text.rlike(r"(Z|:[\d.]+[+-][\d:]+)\z")
+    return F.when(fits, with_seconds.try_cast("timestamp"))
 
 
 def normalize_times(packets: DataFrame) -> DataFrame:

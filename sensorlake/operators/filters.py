@@ -70,8 +70,8 @@ def run_select_scope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bounds_frame(spark: SparkSession, bounds: dict | None = None) -> DataFrame:
-    """Per-dimension exclusive plausibility bounds as a small DataFrame."""
-    b = dict(PLAUSIBLE_BOUNDS if bounds is None else bounds)
+    """Per-dimension exclusive plausibility bounds as a small DataFrame; ``bounds`` replaces the default of the dimensions it names."""
+    b = PLAUSIBLE_BOUNDS | (bounds or {})
     return spark.createDataFrame([(int(k), float(lo), float(hi)) for k, (lo, hi) in b.items()],
                                  "dimension int, low double, high double")
 

@@ -3,13 +3,13 @@
 Each refresh writes every summary below a version folder, then writes the
 version's publish marker last. Readers take the newest published version,
 so they never see a mix of old and new summaries and are never blocked.
-The version id derives from ``as_of`` and the blacklist, so a rerun with the
-same inputs rewrites the same content.
+Every refresh has a folder of its own, so a rerun never touches files that
+somebody reads; with the same inputs it stores the same content.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +38,14 @@ def summaries(net: Network, as_of=AS_OF, blacklist=None) -> dict[str, DataFrame]
     }
 
 
-def _version(as_of, blacklist) -> str:
-    key = repr((str(as_of), sorted(blacklist) if blacklist is not None and not isinstance(blacklist, DataFrame)
-                else None))
-    return hashlib.sha256(key.encode()).hexdigest()[:16]
-
-
 def refresh_summaries(net: Network, path: str, as_of=AS_OF, blacklist=None) -> DataFrame:
     """Write all summaries as a new version under ``path`` and publish it; one row per summary."""
     spark = net.spark
-    version = _version(as_of, blacklist)
+    version = uuid.uuid4().hex
     base = f"{path.rstrip('/')}/v={version}"
     counts = []
     for name, df in summaries(net, as_of, blacklist).items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.parquet(f"{base}/{name}")
         counts.append((name, spark.read.parquet(f"{base}/{name}").count()))
     report = spark.createDataFrame(counts, "summary string, rows long").withColumn("last_refresh", ts_lit(as_of))
     report.write.mode("overwrite").parquet(f"{base}/_refresh")

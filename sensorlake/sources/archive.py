@@ -8,11 +8,11 @@ so each file is read by its own header in one distributed pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.codes import SENSOR_MODELS, import_dimension
-from sensorlake.functions.numbers import DECIMAL_PATTERN, decimal_value
+from sensorlake.functions.numbers import DECIMAL_PATTERN, decimal_value, strip
 from sensorlake.functions.times import parse_utc
 
 ARCHIVE_BASE = "https://archive.example.org/"
@@ -44,20 +44,20 @@ def read_archive_csv(landed_files: DataFrame) -> DataFrame:
     """One row per (file, line, dimension) of the newest fetch of every ``.csv`` path."""
     files = newest_fetch(landed_files.filter(F.col("path").endswith(".csv")))
     ln = archive_lines(files)
-    lat = F.trim(F.col("cells")[3])
-    lon = F.trim(F.col("cells")[4])
+    lat = strip(F.col("cells")[3])
+    lon = strip(F.col("cells")[4])
     base = ln.select(
-        "path", "line", F.trim(F.col("cells")[0]).try_cast("long").alias("sensor_id"),
+        "path", "line", strip(F.col("cells")[0]).try_cast("long").alias("sensor_id"),
         F.col("cells")[1].alias("sensor_type"),
         F.when(lat.rlike(DECIMAL_PATTERN), lat.try_cast("double")).alias("lat"),
         F.when(lon.rlike(DECIMAL_PATTERN), lon.try_cast("double")).alias("lon"),
-        parse_utc(F.trim(F.col("cells")[5])).alias("time_measured"),
+        parse_utc(strip(F.col("cells")[5]), zone=False).alias("time_measured"),
         F.slice(F.arrays_zip(F.col("names").alias("n"), F.col("cells").alias("c")), 7, 1 << 30).alias("_kv"),
     ).filter(F.col("time_measured").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     kv = base.select("path", "line", "sensor_id", "sensor_type", "lat", "lon", "time_measured",
                      F.explode("_kv").alias("_e"))
     return kv.select("path", "line", "sensor_id", "sensor_type", "lat", "lon", "time_measured",
-                     import_dimension(F.trim(F.col("_e.n"))).alias("dimension"),
+                     import_dimension(strip(F.col("_e.n"))).alias("dimension"),
                      decimal_value(F.col("_e.c")).alias("value")) \
         .filter(F.col("dimension").isNotNull() & F.col("value").isNotNull())
 
@@ -71,22 +71,35 @@ def _model_pattern() -> str:
     return "(" + "|".join(name.lower() for name in SENSOR_MODELS.values()) + ")"
 
 
+def resolve_url(page: Column, link: Column) -> Column:
+    """``link`` as an absolute URL, read from the page at URL ``page`` (which ends with a slash)."""
+    scheme = F.regexp_extract(page, r"^([A-Za-z][A-Za-z0-9+.-]*:)//", 1)
+    origin = F.regexp_extract(page, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]+)", 1)
+    url = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+           .when(link.startswith("//"), F.concat(scheme, link))
+           .when(link.startswith("/"), F.concat(origin, link))
+           .otherwise(F.concat(page, link)))
+    # Steps of the path: '.' stays in the folder, '..' leaves it, but never the host.
+    parts = F.split(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/?", ""), "/")
+    path = F.aggregate(parts, F.array().cast("array<string>"), lambda done, p: F.when(p == ".", done).when(
+        p == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(p))))
+    return F.concat(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]+)", 1), F.lit("/"), F.array_join(path, "/"))
+
+
 def archive_manifest(landed_files: DataFrame, base: str = ARCHIVE_BASE) -> DataFrame:
     """Directory and CSV file links of crawled listing pages, as absolute URLs."""
     base = base if base.endswith("/") else base + "/"
     pages = landed_files.filter(F.col("path").endswith("/") & F.col("path").startswith("archive/"))
     page_url = F.concat(F.lit(base), F.substring(F.col("path"), len("archive/") + 1, F.length("path")))
-    links = pages.select(page_url.alias("page"), F.explode(F.regexp_extract_all(
-        F.col("content"), F.lit(r"""<a\s[^>]*?href\s*=\s*"([^"]*)\""""), F.lit(1))).alias("link"))
+    anchors = F.regexp_extract_all(
+        F.col("content"), F.lit(r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""), F.lit(1))
+    links = pages.select(page_url.alias("page"), F.explode(anchors).alias("link")).withColumn(
+        "link", strip(F.regexp_replace("link", r"""^["']|["']$""", "")))
     is_dir = F.col("link").rlike(r"^(\d{4}|\d{4}-\d{2}-\d{2})/$")
     is_file = (F.col("link").endswith(".csv") | F.col("link").endswith(".gz")) & \
         F.col("link").rlike(_model_pattern())
-    origin = F.regexp_extract(F.col("page"), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]+)", 1)
-    url = (F.when(F.col("link").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("link"))
-           .when(F.col("link").startswith("/"), F.concat(origin, F.col("link")))
-           .otherwise(F.concat(F.col("page"), F.col("link"))))
     return links.filter(is_dir | is_file).select(
-        url.alias("url"), F.when(is_dir, F.lit("directory")).otherwise(F.lit("file")).alias("kind")).distinct()
+        resolve_url(F.col("page"), F.col("link")).alias("url"), F.when(is_dir, F.lit("directory")).otherwise(F.lit("file")).alias("kind")).distinct()
 
 
 def run_archive_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLACKLIST_PATH = "config/blacklist.json"
+from sensorlake.functions.numbers import strip
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+BLACKLIST_PATH = "config/blacklist.json"
 
 
 def read_blacklist(landed_files: DataFrame, path: str = BLACKLIST_PATH) -> DataFrame:
@@ -26,13 +26,14 @@ def read_blacklist(landed_files: DataFrame, path: str = BLACKLIST_PATH) -> DataF
            .when(top.startswith("OBJECT") & F.schema_of_variant(devices).startswith("ARRAY"), devices))
     checked = F.when(arr.isNull(), F.raise_error(F.concat(F.lit("malformed blacklist file: "), F.col("path")))) \
         .otherwise(F.try_variant_get(arr, "$", "array<variant>"))
-    e = F.col("e")
-    kind = F.schema_of_variant(e)
-    text = (F.when(kind == "STRING", F.trim(F.variant_get(e, "$", "string")))
-            .when(kind.isin(*_INTEGER_TYPES), F.variant_get(e, "$", "bigint").cast("string"))
-            .when(kind.startswith("DECIMAL") & F.variant_get(e, "$", "string").rlike(r"^-?\d+$"),
-                  F.variant_get(e, "$", "string")))
-    return newest.select(F.explode(checked).alias("e")).select(text.alias("device")) \
+    # A parsed number has lost its spelling (5.0 is 5), so the entries are read as written, too.
+    spelled = F.when(top.startswith("ARRAY"), F.from_json("content", "array<string>")) \
+        .otherwise(F.from_json("content", "devices array<string>")["devices"])
+    kind, text = F.schema_of_variant(F.col("e.parsed")), F.col("e.spelled")
+    device = (F.when(kind == "STRING", strip(text))
+              .when((kind.isin("BIGINT") | kind.startswith("DECIMAL")) & text.rlike(r"^-?\d+\z"), text))
+    entries = F.explode(F.arrays_zip(checked.alias("parsed"), spelled.alias("spelled")))
+    return newest.select(entries.alias("e")).select(device.alias("device")) \
         .filter(F.col("device").isNotNull() & (F.col("device") != "")).distinct()
 
 

@@ -52,7 +52,8 @@ def store_network(nested: DataFrame, path: str) -> None:
 def run_load_network(spark: SparkSession, root: str) -> DataFrame:
     from sensorlake.session import job_dir
     out = job_dir(spark, "load_network")
-    store_network(load_network(Network.read(spark, root)), out)
-    return spark.read.parquet(out).select(
+    nested = load_network(Network.read(spark, root))
+    store_network(nested, out)
+    return spark.read.schema(nested.schema).parquet(out).select(
         "measurement_id", "station_id", "device", "location_id", "time_measured", "time_received",
         "sensor_model", "values", "is_calibration", "date")
