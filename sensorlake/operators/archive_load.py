@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.codes import model_code
 from sensorlake.network import Network, read_table
 from sensorlake.sources.archive import newest_fetch, read_archive_csv
+from sensorlake.sources.export import exported
 
 VALUES_TYPE = "array<struct<dimension:int,value:double>>"
 
@@ -37,14 +38,12 @@ def match_archive(rows: DataFrame, net: Network) -> DataFrame:
                     .when(F.col("sensor_model").isNull(), F.lit("unknown_model")))
 
 
-def match_archive_rows(landed_files: DataFrame, net: Network) -> DataFrame:
-    """path, line, dimension, station_id, location_id, sensor_model, matched per archive row."""
-    return match_archive(read_archive_csv(landed_files), net).select(
-        "path", "line", "dimension", "station_id", "location_id", "sensor_model", "matched")
-
-
 def run_match_archive_rows(spark: SparkSession, root: str) -> DataFrame:
-    return match_archive_rows(read_table(spark, root, "landed_files"), Network.read(spark, root))
+    """Matched and unmatched archive rows; the unmatched ones are also written aside with their reason."""
+    rows = exported(match_archive(read_archive_csv(read_table(spark, root, "landed_files")), Network.read(spark, root)),
+                    "match_archive_rows", lambda rows, out: rows.filter(~F.col("matched"))
+                    .select("path", "line", "dimension", "reason").write.parquet(out))
+    return rows.select("path", "line", "dimension", "station_id", "location_id", "sensor_model", "matched")
 
 
 def archive_measurements(landed_files: DataFrame, net: Network) -> tuple[DataFrame, DataFrame]:

@@ -13,9 +13,7 @@ from sensorlake.operators.filters import since, valid
 def city_readings(net: Network, as_of=AS_OF, lookback: str = "1 hour", city_slugs=None) -> DataFrame:
     """Recent valid regular readings whose own location lies in a city.
 
-    Columns: city_id, city_slug, dimension, value, station_id. Cities and
-    countries are fixed-size tables, so the city side is broadcast; the
-    location side is left to the planner's size check.
+    Columns: city_id, city_slug, dimension, value, station_id.
     """
     m = since(net.channel(False), "time_measured", as_of, lookback) \
         .select("measurement_id", "station_id", "location_id")
@@ -25,7 +23,7 @@ def city_readings(net: Network, as_of=AS_OF, lookback: str = "1 hour", city_slug
     if slugs is not None:
         cities = cities.filter(F.col("city_slug").isin(slugs))
     loc = net.locations.filter(F.col("city_id").isNotNull()).select("location_id", "city_id")
-    return r.join(loc, "location_id").join(F.broadcast(cities), "city_id") \
+    return r.join(loc, "location_id").join(cities, "city_id") \
         .select("city_id", "city_slug", "dimension", "value", "station_id")
 
 
@@ -41,9 +39,7 @@ def trimmed_mean(readings: DataFrame, keys: list[str], alpha: float = CITY_TRIM_
     the exact percentile keeps a value-to-count map per group, so its memory
     grows with the distinct values of a group, not its rows. The bounds table
     has one row per group and is joined back to the readings for the second,
-    ordinary grouped mean. The bounds are broadcast: one row per group, and
-    groups are cities (a fixed table) times dimension codes, so the table does
-    not grow with the readings, while shuffling the readings to it would.
+    ordinary grouped mean. The planner broadcasts the bounds where they are small.
     """
     lo, hi = alpha / 2.0, 1.0 - alpha / 2.0
     stats = readings.groupBy(*keys).agg(
@@ -98,7 +94,7 @@ def city_directory(net: Network) -> DataFrame:
                                      F.col("slug").alias("country_slug"))
     loc = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(),
                  F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon")))
-    return net.cities.join(F.broadcast(countries), "country_id") \
+    return net.cities.join(countries, "country_id") \
         .select("name", "slug", "country_name", "country_slug", loc.alias("location"))
 
 
@@ -155,7 +151,7 @@ def city_features(net: Network, gazetteer: DataFrame, as_of=AS_OF, city_slugs=No
     slugs = clean_list(city_slugs)
     if slugs is not None:
         c = c.filter(F.col("slug").isin(slugs))
-    c = c.join(filled, "city_id", "left").join(F.broadcast(countries), "country_id", "left") \
+    c = c.join(filled, "city_id", "left").join(countries, "country_id", "left") \
         .join(counts, F.col("slug") == counts["city_slug"], "left").drop("city_slug") \
         .join(vals, F.col("slug") == vals["city_slug"], "left").drop("city_slug")
     minute = F.date_trunc("minute", ts_lit(as_of))

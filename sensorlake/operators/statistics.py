@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.codes import dimension_name, dimension_unit, model_name
 from sensorlake.network import AS_OF, Network, read_table, ts_lit
 from sensorlake.operators.filters import valid
+from sensorlake.sources import export
 
 ACTIVE_WINDOWS = (("active_1h", "1 HOUR"), ("active_24h", "24 HOURS"), ("active_7d", "7 DAYS"),
                   ("active_30d", "30 DAYS"))
@@ -131,8 +132,8 @@ def _station_cities(net: Network) -> DataFrame:
 def stations_by_country(net: Network, blacklist=None) -> DataFrame:
     """Distinct stations per country name, through the city of the current location."""
     net = net.without_devices(blacklist)
-    sc = _station_cities(net).join(F.broadcast(net.cities.select("city_id", "country_id")), "city_id") \
-        .join(F.broadcast(net.countries.select("country_id", F.col("name").alias("country"))), "country_id")
+    sc = _station_cities(net).join(net.cities.select("city_id", "country_id"), "city_id") \
+        .join(net.countries.select("country_id", F.col("name").alias("country")), "country_id")
     return sc.groupBy("country").agg(F.count_distinct("station_id").alias("stations"))
 
 
@@ -190,8 +191,8 @@ def top_cities(net: Network, n: int = 10, blacklist=None) -> DataFrame:
     net = net.without_devices(blacklist)
     per_city = _station_cities(net).groupBy("city_id").agg(F.count_distinct("station_id").alias("stations"))
     countries = net.countries.select("country_id", F.col("name").alias("country"))
-    c = per_city.join(F.broadcast(net.cities.select("city_id", F.col("name").alias("city"), "country_id")),
-                      "city_id").join(F.broadcast(countries), "country_id", "left")
+    c = per_city.join(net.cities.select("city_id", F.col("name").alias("city"), "country_id"),
+                      "city_id").join(countries, "country_id", "left")
     keys = [F.col("stations").desc(), F.col("city").asc(), F.col("country").asc()]
     top = c.orderBy(*keys).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*keys)).alias("rank"), "city", "country",
@@ -213,7 +214,8 @@ def station_summary(net: Network, blacklist=None) -> DataFrame:
 
 
 def run_station_summary(spark: SparkSession, root: str) -> DataFrame:
-    return station_summary(Network.read(spark, root))
+    return export.exported(station_summary(Network.read(spark, root)), "station_summary",
+                           lambda rows, out: export.write_csv(export.stations_csv(rows), out))
 
 
 def _rows(df: DataFrame, names: list[str]) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import numpy as np
 import pytest
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.city import city_current, city_station_counts, trimmed_mean
 from sensorlake.operators.current import (current_masked, current_stations, latest_readings, pm_current,
-                                          station_info, top_n_readings)
+                                          station_features, station_info, top_n_readings)
+from sensorlake.operators.filters import plausible
 from sensorlake.operators.series import historical_averages
 
 from helpers import T, Builder, network
@@ -101,6 +103,22 @@ def test_current_stations_and_info(spark):
     assert info["quiet"].sensors == []
 
 
+def test_latest_measurement_without_values_is_listed(spark):
+    b = Builder()
+    b.add(1, T, 3, {7: 4.0})
+    b.add(1, T, 13, {})
+    b.add(1, T - dt.timedelta(minutes=5), 13, {3: 9.0})
+    net = network(spark, [(1, "A", "1.0", "k", T, 1, 1)], b.measurements, b.values)
+    assert [(s["index"], s.type, s.data) for s in station_info(net).first().sensors] == [(0, 3, {7: 4.0}), (1, 13, {})]
+    sensors = json.loads(station_features(net, as_of=T).first().feature)["properties"]["sensors"]
+    assert sensors == [{"sensor_model": 3, "values": [{"dimension": 7, "value": 4.0}]}, {"sensor_model": 13, "values": []}]
+
+
+def test_bounds_replace_only_the_named_dimension(spark):
+    readings = spark.createDataFrame([(3, -1.0), (3, 5.0), (7, 90.0), (7, 20.0)], "dimension int, value double")
+    assert {tuple(r) for r in plausible(readings, {7: (-40, 60)}).collect()} == {(3, 5.0), (7, 20.0)}
+
+
 def test_pm_current_and_top_n(spark):
     b = Builder()
     values = [0.0, 0.1, 998.0, 999.0, float("nan")]
