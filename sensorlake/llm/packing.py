@@ -60,7 +60,7 @@ class WordIds(dict):
     def _find(self, word: bytes) -> bytes:
         stem = word.rstrip(MARKS)
         text = stem.decode("utf-8")
-        if stem != word and text[-1:].isalnum():
+        if stem != word and text[-1:].lower()[-1:].isalnum():  # a capital dotted I ends with a mark when lower
             return self[stem] + self[word[len(stem):]]
         if stem == word and text.isalpha():  # one run of letters is one word of the model
             if not text.isascii():
