@@ -38,8 +38,16 @@ def row_key(*columns: Column) -> Column:
 
 
 def free_name(df: DataFrame, base: str) -> str:
-    """``base``, lengthened until no column of ``df`` has that name."""
-    taken = {c.lower() for c in df.columns}
-    while base.lower() in taken:
+    """``base``, lengthened until no column of ``df`` begins with it."""
+    while any(c.lower().startswith(base.lower()) for c in df.columns):
         base += "_"
     return base
+
+
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns of these names under free ones, and the free name of every column.
+
+    An operator that adds columns of these names then leaves those of ``df`` as they were.
+    """
+    now = {c: free_name(df, f"own_{c}") if c.lower() in names else c for c in df.columns}
+    return df.withColumnsRenamed(now), now

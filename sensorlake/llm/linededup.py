@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import free_name, read_table, row_key
+from sensorlake.llm.common import free_name, read_table, row_key, set_aside
 
 WINDOW = 3
 
@@ -69,5 +69,6 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_first_lines(docs: DataFrame) -> DataFrame:
     """Documents after the removal; those of which nothing is left go, and ``n_chars`` follows the text."""
+    docs, now = set_aside(docs, "removed_lines")
     left = drop_repeated_lines(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
-    return left.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    return left.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(n).alias(c) for c, n in now.items()])

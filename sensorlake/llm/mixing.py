@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import free_name, read_table, row_key, word_count, written
+from sensorlake.llm.common import free_name, read_table, row_key, set_aside, word_count, written
 from sensorlake.operators.windows import global_rank
 
 WEIGHTS = (1, 2, 3)
@@ -97,44 +97,50 @@ def copies(docs: DataFrame, source: str = "source", size: str = "size", row: str
 
     Rates are rounded down; one more copy goes to documents in the order of
     chance over remainder, as long as the source stays below its target. Later
-    passes fill what is left with documents that fit. Rows with equal keys get
-    equal copies. The decision depends on content only, so reruns agree.
+    passes fill what is left with documents that fit. In the end a source takes
+    one document that exceeds its target, if that brings it nearer. Rows with equal keys get
+    equal copies. Columns of ``docs`` with the added names are replaced. The decision depends on content only, so reruns agree.
     Documents without words are taken once and don't count.
     """
     sized = written(docs.select(F.col(source).alias("source"), F.col(size).alias("size"), F.col(row).alias("row")), "sizes")
     histogram = written(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "histogram")
     plan = tilts(histogram, source_targets(histogram)).withColumn("cuts", F.array().cast("array<struct<room:double,step:int>>"))
 
-    def taken(words: Column, key: Column) -> Column:
+    def taken(words: Column, key: Column, tilt: Column, cuts: Column) -> Column:
         """Copies after the passes whose cuts are known."""
-        rate = _rate(F.col("tilt"), words)
-        return F.aggregate(F.col("cuts"), F.struct(F.floor(rate).cast("int").alias("copies"), F.lit(0).alias("turn")),
+        rate = _rate(tilt, words)
+        return F.aggregate(cuts, F.struct(F.floor(rate).cast("int").alias("copies"), F.lit(0).alias("turn")),
                            lambda s, cut: F.struct(
                                (s["copies"] + F.when((s["copies"] < MOST_COPIES) & (words <= cut["room"])
                                                      & (_step(rate, key, s["turn"]) < cut["step"]), 1).otherwise(0)).alias("copies"),
                                (s["turn"] + 1).alias("turn")),
                            lambda s: s["copies"])
 
-    for turn in range(FILL_PASSES):
+    def addable(most: float) -> DataFrame:
+        """Documents of which one more copy may be taken, of at most ``most`` times the ``room`` left in their source."""
         of = sized.withColumnRenamed("source", "of").join(plan, F.col("of").eqNullSafe(F.col("source")))
-        of = of.withColumn("copies", taken(F.col("size"), F.col("row")))
+        of = of.withColumn("copies", taken(F.col("size"), F.col("row"), F.col("tilt"), F.col("cuts")))
         rooms = of.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("room"))
         rooms = written(rooms, "rooms").withColumnRenamed("source", "to")
-        open_ = of.join(rooms, F.col("source").eqNullSafe(F.col("to"))).where(
-            (F.col("copies") < MOST_COPIES) & (F.col("size") <= F.col("room")) & (F.col("size") > 0))
+        return of.join(rooms, F.col("source").eqNullSafe(F.col("to"))).where(
+            (F.col("copies") < MOST_COPIES) & (F.col("size") <= most * F.col("room")) & (F.col("size") > 0))
+
+    for turn in range(FILL_PASSES):
+        open_ = addable(1)
         step = _step(_rate(F.col("tilt"), F.col("size")), F.col("row"), F.lit(turn))
         sums = open_.groupBy("source", "room", step.alias("step")).agg(F.sum("size").alias("words"))
         cuts = cut_steps(sums)
         plan = written(plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_of")), "left").withColumn(
             "cuts", F.concat("cuts", F.array(F.struct(F.coalesce("room", F.lit(-1.0)).alias("room"), F.coalesce("cut", F.lit(0)).alias("step")))))
             .select(*plan.columns), "plan")
-    size_, key, of = (free_name(docs, c) for c in ("size_", "key_", "of_"))
-    drop = [c for c in docs.columns if c.lower() in ("copies", "source_size", "target")]
-    joined = docs.drop(*drop).withColumnsRenamed({source: of, size: size_, row: key}).join(
-        plan, F.col(of).eqNullSafe(F.col("source")), "left")
-    joined = joined.withColumn("copies", F.when(F.col(size_) == 0, F.lit(1)).otherwise(taken(F.col(size_), F.col(key))))
-    back = {of: source, size_: size, key: row}
-    return joined.select(*[F.col(c).alias(back.get(c, c)) for c in joined.columns if c not in plan.columns or c == "target" or c == "source_size"])
+    last = addable(2).groupBy("source", "room", "row").agg(F.sum("size").alias("words")).where(F.col("words") < 2 * F.col("room"))
+    last = last.groupBy(F.col("source").alias("to")).agg(F.min_by("row", F.struct(F.abs(F.col("room") - F.col("words")), "row")).alias("last"))
+    plan = written(plan.join(last, F.col("source").eqNullSafe(F.col("to")), "left").drop("to"), "plan")
+    p = free_name(docs, "plan")
+    joined = docs.join(plan.select(F.struct(*plan.columns).alias(p)), F.col(source).eqNullSafe(F.col(f"{p}.source")), "left")
+    found = taken(F.col(size), F.col(row), F.col(f"{p}.tilt"), F.col(f"{p}.cuts")) + F.coalesce(F.col(row) == F.col(f"{p}.last"), F.lit(False)).cast("int")
+    return joined.withColumns({"copies": F.when(F.col(size) == 0, F.lit(1)).otherwise(found),
+                               "source_size": F.col(f"{p}.source_size"), "target": F.col(f"{p}.target")}).drop(p)
 
 
 def cut_steps(sums: DataFrame) -> DataFrame:
@@ -155,7 +161,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as many times as it is taken."""
-    size, row, n = (free_name(docs, c) for c in ("words", "row", "copy"))
+    docs, now = set_aside(docs, "copies", "source_size", "target")
+    size, row, n = (free_name(docs, c) for c in ("words", "row", "nth"))
     sized = docs.withColumns({size: word_count(F.col("text")), row: row_key(F.col("doc_id"), F.col("text"))})
     mixed = copies(sized, "source", size, row).where("copies > 0")
-    return mixed.withColumn(n, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return mixed.withColumn(n, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[F.col(name).alias(c) for c, name in now.items()])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sensorlake.llm.common import WORD, free_name, read_table, written
+from sensorlake.llm.common import WORD, free_name, read_table, set_aside, written
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -116,6 +116,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their template lines; ``n_chars`` follows the text."""
+    docs, now = set_aside(docs, *COUNTS, "base_failed", "kept", "own_text")
     kept = judge(docs).where("kept")
     return kept.select(*[F.col("own_text").alias("text") if c == "text" else F.length("own_text").cast("long").alias(c)
-                         if c == "n_chars" else F.col(c) for c in docs.columns])
+                         if c == "n_chars" else F.col(n).alias(c) for c, n in now.items()])
