@@ -30,10 +30,8 @@ def display_path(path: Column) -> Column:
 
 def area(handler: Column) -> Column:
     """First route segment of the handler among the known areas, else 'other'."""
-    out = F.lit("other")
-    for a in reversed(AREAS):
-        out = F.when(handler.startswith(f"/{a}"), F.lit(a)).otherwise(out)
-    return F.when(handler.isNull(), F.lit("other")).otherwise(out)
+    first = F.regexp_extract(handler, "^/([^/]*)", 1)
+    return F.when(first.isin(*AREAS), first).otherwise(F.lit("other"))
 
 
 def request_counts(log: DataFrame) -> DataFrame:
@@ -185,10 +183,8 @@ UNION ALL SELECT 'status', NULL, status, count(*) FROM k GROUP BY status
 
 REQUESTS_BY_AREA_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log)
-SELECT CASE WHEN handler LIKE '/station%' THEN 'station' WHEN handler LIKE '/city%' THEN 'city'
-            WHEN handler LIKE '/statistics%' THEN 'statistics' WHEN handler LIKE '/health%' THEN 'health'
-            WHEN handler LIKE '/monitor%' THEN 'monitor' WHEN handler LIKE '/metrics%' THEN 'metrics'
-            ELSE 'other' END AS area,
+SELECT CASE WHEN regexp_matches(handler, '^/(station|city|statistics|health|monitor|metrics)(/|$)')
+            THEN split_part(handler, '/', 2) ELSE 'other' END AS area,
        method, substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class, count(*) AS requests
 FROM r WHERE NOT (path = '/metrics' OR path = '/health/simple' OR path LIKE '/monitor%')
 GROUP BY 1, 2, 3
