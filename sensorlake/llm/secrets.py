@@ -44,7 +44,7 @@ def _features(value: Column, before: Column, after: Column) -> dict[str, Column]
     words = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")
     found = {
         "length": F.length(value), "changes": share(r"(?<=[A-Za-z])(?=\d)|(?<=\d)(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"),
-        "digits": share(r"\d"), "capitals": share("[A-Z]"), "hexadecimal": share("[0-9a-f]"),
+        "digits": share(r"\d"), "capitals": share("[A-Z]"), "hexadecimal": share("[0-9A-Fa-f]"),
         "dictionary": 1 - F.length(words) / F.length(value), "path": F.regexp_count(F.concat(value, F.left(after, F.lit(5))), F.lit(r"/|\.\w")),
         "hint": F.lower(before).rlike(f"({HINTS})\\W*$"), "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$"),
     }
