@@ -1,7 +1,7 @@
 """Scan for secrets, with a random forest that removes false findings.
 
-Every run of at least 16 key-like characters with a digit is a finding. A
-forest trained on labelled findings then judges each by its length, changes
+Every run of at least 16 key-like characters with a digit is a finding, and so
+is every value assigned to a name such as password or api_key. A forest trained on labelled findings then judges each by its length, changes
 between letters and digits, share of dictionary words, likeness to a path and
 neighbouring words.
 """
@@ -14,7 +14,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![\p{L}\p{N}_+/-])(?=[A-Za-z_+/-]*\d)[A-Za-z0-9_+/-]{16,}+={0,2}(?![\p{L}\p{N}])"
 NEIGHBOURS = 32
 # Labelled findings used for training at most: those with the smallest hashes.
 MOST_LABELLED = 20_000
@@ -27,6 +26,13 @@ DICTIONARY = ("account address admin backup build cache change client cluster co
               "sample sensor server service session source station status string system table temp test text time type update "
               "upload user value version").split()
 HINTS = "api|auth|credential|key|passwd|password|pwd|secret|token"
+KEY = r"(?<![\p{L}\p{N}_+/-])(?=[A-Za-z_+/-]*\d)[A-Za-z0-9_+/-]{16,}+={0,2}(?![\p{L}\p{N}])"
+# What stands between a hint and its value. The first, cheap look back spares most places the second.
+ASSIGNED = r"(?<=[=:>][ \t]{0,8}[\"']?)(?<=(?i:" + HINTS + r")[\w.-]{0,24}[\"'\]]{0,2}[ \t]{0,8}(?:[=:]|[=:]=|=>)[ \t]{0,8}[\"']?)"
+# A value in quotes goes to the closing one, any other to white space, without the punctuation before it.
+QUOTED = "|".join(rf"(?<={q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?<!{q})(?={q})" for q in "\"'")
+PLAIN = r"(?![=>\"'])[^\s\"'](?:(?!&\w+=|</|[.,;)\]}\"']*+(?:\s|$))\S)*+"
+CANDIDATE = f"{ASSIGNED}(?:{QUOTED}|{PLAIN})|{KEY}"
 FEATURES = ["length", "changes", "digits", "capitals", "hexadecimal", "dictionary", "path", "hint", "assigned", "quoted"]
 
 
@@ -46,7 +52,7 @@ def _features(value: Column, before: Column, after: Column) -> dict[str, Column]
         "length": F.length(value), "changes": share(r"(?<=[A-Za-z])(?=\d)|(?<=\d)(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])"),
         "digits": share(r"\d"), "capitals": share("[A-Z]"), "hexadecimal": share("[0-9A-Fa-f]"),
         "dictionary": 1 - F.length(words) / F.length(value), "path": F.regexp_count(F.concat(value, F.left(after, F.lit(5))), F.lit(r"/|\.\w")),
-        "hint": F.lower(before).rlike(f"({HINTS})\\W*$"), "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$"),
+        "hint": F.lower(before).rlike(f"({HINTS})(\\W*|[\\w.-]*\\W*[=:]\\W*)$"), "assigned": before.rlike(r"[=:]\s*[\"']?$"), "quoted": before.rlike("[\"']$"),
     }
     return {name: column.cast("double") for name, column in found.items()}
 

@@ -102,3 +102,11 @@ def test_secret_scan_removes_false_findings(spark):
     found = secrets.findings(rows).withColumn("label", (F.col("id") % 2 == 0).cast("int"))
     judged = secrets.judge(found.where("id >= 100"), found.where("id < 100")).collect()
     assert judged and all(r.is_secret == (r.id % 2 == 0) for r in judged)
+
+
+def test_assigned_values_are_findings(spark):
+    # The passwords and keys are made up for the test.
+    texts = ["password=hunter2, then", "secret: p@ss!w0rd#", '{"api_key": "a b", "n": 1}', "SECRET_KEY_BASE='abcdefghijklmnopqrst'",
+             "?token=abc&lang=de", 'token = "" and x = 5']
+    found = secrets.findings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("id").collect()
+    assert [(r.id, r.value) for r in found] == [(0, "hunter2"), (1, "p@ss!w0rd#"), (2, "a b"), (3, "abcdefghijklmnopqrst"), (4, "abc")]
