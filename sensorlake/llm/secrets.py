@@ -14,8 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.common import written
+
 NEIGHBOURS = 32
-# Labelled findings used for training at most: those with the smallest hashes.
+# Different labelled findings used for training at most, for each label: those with the smallest hashes.
 MOST_LABELLED = 20_000
 TREES, DEPTH, SEED = 30, 6, 7
 
@@ -64,7 +66,9 @@ def judge(found: DataFrame, labelled: DataFrame) -> DataFrame:
     secret, 0 for a false finding). If its labels are all equal, every finding
     gets that label; without any, every finding counts as a secret.
     """
-    known = labelled.where("value is not null and label in (0, 1)").orderBy(F.xxhash64("value", "before", "after")).limit(MOST_LABELLED)
+    known = written(labelled.where("value is not null and label in (0, 1)").select("value", "before", "after", "label").distinct(), "labelled")
+    no, yes = (known.where(F.col("label") == n).orderBy(F.xxhash64("value", "before", "after")).limit(MOST_LABELLED) for n in (0, 1))
+    known = no.union(yes)
     columns = [F.coalesce(c, F.lit("")) for c in ("value", "before", "after")]
     low, high = known.agg(F.min("label"), F.max("label")).first()
     if low == high:

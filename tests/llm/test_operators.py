@@ -110,3 +110,13 @@ def test_assigned_values_are_findings(spark):
              "?token=abc&lang=de", 'token = "" and x = 5']
     found = secrets.findings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("id").collect()
     assert [(r.id, r.value) for r in found] == [(0, "hunter2"), (1, "p@ss!w0rd#"), (2, "a b"), (3, "abcdefghijklmnopqrst"), (4, "abc")]
+
+
+def test_repeated_findings_leave_room_for_rare_ones(spark, monkeypatch):
+    # The keys are made up for the test.
+    monkeypatch.setattr(secrets, "MOST_LABELLED", 20)
+    row = lambda value, label: (value, "token = " if label else "see ", "", label)
+    often = [row("file/sample/test/page_1", 0)] * 300 + [row(f"file/sample/page_{i}", 0) for i in range(300)]
+    labelled = spark.createDataFrame(often + [row(f"0f1e2d3c4b5a6978{i}", 1) for i in range(10)], "value string, before string, after string, label int")
+    found = labelled.where("label = 1").drop("label")
+    assert [r.is_secret for r in secrets.judge(found, labelled).collect()] == [True] * 10
