@@ -1,7 +1,9 @@
 """Removal of repeated passages by overlapping windows of three lines.
 
-Every three consecutive lines with text form a window. Of windows with the
-same lines anywhere in the corpus, the first stays; the lines that later ones
+Lines of more than twelve words are first broken into units, at sentence ends
+where possible, so that a long passage on a single line fills windows too.
+Every three consecutive units with text form a window. Of windows with the
+same units anywhere in the corpus, the first stays; the units that later ones
 cover are removed, overlapping windows merged.
 """
 
@@ -15,20 +17,34 @@ from sensorlake.llm.common import free_name, read_table, row_key, set_aside
 WINDOW = 3
 
 
-def _lines(text: Column) -> Column:
-    """Array of (line number, hash) of the lines with text."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line"))),
-                     lambda s: s["line"] != "")
-    return F.transform(lines, lambda s: F.struct(s["at"].alias("at"), F.xxhash64(s["line"]).alias("h")))
+# Words of a unit at most; a longer run of characters counts as a word for every 20.
+UNIT_WORDS = 12
+PIECE = r"\S{1,20}+\s*+"
+SHORT = rf"^\s*+(?:{PIECE}){{0,{UNIT_WORDS}}}+$"
+# From four words on, a unit ends with the first sentence.
+UNIT = rf"\s*+(?:{PIECE}){{4,{UNIT_WORDS}}}?(?<=[.!?…][\"')\]]?\s{{1,2}})|\s*+(?:{PIECE}){{1,{UNIT_WORDS}}}+"
+
+
+def _units(text: Column) -> Column:
+    """Array of (line number, unit); the units of a line, joined, are the line."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda x, i: F.transform(
+        F.when(x.rlike(SHORT), F.array(x)).otherwise(F.regexp_extract_all(x, F.lit(UNIT), F.lit(0))),
+        lambda u: F.struct(i.alias("line"), u.alias("unit")))))
+
+
+def _hashes(text: Column) -> Column:
+    """Array of (place, hash) of the units with text."""
+    units = F.filter(F.transform(_units(text), lambda u, i: F.struct(i.alias("at"), F.trim(u["unit"]).alias("unit"))), lambda s: s["unit"] != "")
+    return F.transform(units, lambda s: F.struct(s["at"].alias("at"), F.xxhash64(s["unit"]).alias("h")))
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per text with later occurrences: its key ``row`` and ``covered``, the line numbers to remove.
+    """Per text with later occurrences: its key ``row`` and ``covered``, the places of the units to remove.
 
-    Order is by id (null last), then text, then line. Rows equal in id and
-    text are one document. Texts of fewer than three lines have no window.
+    Order is by id (null last), then text, then place. Rows equal in id and
+    text are one document. Texts of fewer than three units have no window.
     """
-    lines = docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text)).alias("row"), _lines(F.col(text)).alias("l"))
+    lines = docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text)).alias("row"), _hashes(F.col(text)).alias("l"))
     rest = F.greatest(F.size("l") - (WINDOW - 1), F.lit(0))
     shifted = [F.slice("l", F.lit(1 + k), rest).alias(f"l{k}") for k in range(WINDOW)]
     windows = lines.where(F.size("l") >= WINDOW).select("id", "row", F.explode(F.arrays_zip(*shifted)).alias("w"))
@@ -42,23 +58,27 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the later occurrences removed from ``text``, and ``removed_lines``.
+    """``docs`` with the later occurrences removed from ``text``, and ``removed_lines``, the number of lines that lost text.
 
-    A text of which nothing is left becomes empty; null stays null. A column
+    What is left of a line stays a line. A text of which nothing is left becomes empty; null stays null. A column
     ``removed_lines`` that ``docs`` has already is replaced.
     """
-    row, covered, lines = (free_name(docs, c) for c in ("row", "covered", "lines"))
+    row, covered, units, left = (free_name(docs, c) for c in ("row", "covered", "units", "left"))
     found = repeated_windows(docs, id_col, text).withColumnsRenamed({"row": row + "_", "covered": covered})
     # The key's two halves are joined on one by one, so that they serve as plain join keys.
     key = row_key(F.col(id_col), F.col(text))
     joined = docs.withColumn(row, key).join(
         found, (F.col(row)["a"] == F.col(row + "_")["a"]) & (F.col(row)["b"] == F.col(row + "_")["b"]), "left")
-    joined = joined.withColumn(lines, F.split(text, "\n"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered))
-    kept = F.array_join(F.transform(left, lambda i: F.get(F.col(lines), i)), "\n")
-    gone = F.when(F.col(covered).isNull(), F.lit(0)).otherwise(F.size(covered)).cast("long")
-    return joined.withColumns({text: F.when(F.col(covered).isNull(), F.col(text)).otherwise(kept), "removed_lines": gone}) \
-        .drop(row, row + "_", covered, lines)
+    changed = F.col(covered).isNotNull()
+    joined = joined.withColumn(units, F.when(changed, _units(F.col(text))))
+    places = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), F.col(covered))
+    joined = joined.withColumn(left, F.when(changed, F.transform(places, lambda i: F.get(F.col(units), i))))
+    # A unit on another line than the one before it starts a new line.
+    start = lambda u, i: F.when((i > 0) & (u["line"] != F.get(F.col(left), i - 1)["line"]), "\n").otherwise("")
+    kept = F.array_join(F.transform(left, lambda u, i: F.concat(start(u, i), u["unit"])), "")
+    gone = F.size(F.array_distinct(F.transform(covered, lambda i: F.get(F.col(units), i)["line"])))
+    return joined.withColumns({text: F.when(changed, kept).otherwise(F.col(text)),
+                               "removed_lines": F.when(changed, gone).otherwise(0).cast("long")}).drop(row, row + "_", covered, units, left)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

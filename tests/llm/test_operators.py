@@ -120,3 +120,11 @@ def test_repeated_findings_leave_room_for_rare_ones(spark, monkeypatch):
     labelled = spark.createDataFrame(often + [row(f"0f1e2d3c4b5a6978{i}", 1) for i in range(10)], "value string, before string, after string, label int")
     found = labelled.where("label = 1").drop("label")
     assert [r.is_secret for r in secrets.judge(found, labelled).collect()] == [True] * 10
+
+
+def test_long_passages_on_one_line_go(spark):
+    passage = " ".join(f"word{i}" + "." * (i % 9 == 8) for i in range(54))
+    rows = [(1, f"First one.\n{passage}"), (2, passage), (3, f"Some other words stand here.  {passage} Own end.\nLast  line"), (4, "First one.\nLast  line")]
+    out = {r.doc_id: r for r in linededup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [out[i].text for i in (1, 2, 4)] == [rows[0][1], "", rows[3][1]]
+    assert (out[3].text, out[3].removed_lines) == ("Some other words stand here.  Own end.\nLast  line", 1)
