@@ -1,7 +1,7 @@
 """Quality rules with the frequency of lines across a host's documents.
 
-A line that a large share of a host's distinct documents carries is template
-text: menus, notices, footers. Such lines go, and a document that consists
+A line that more than a small share of a host's distinct documents carry is
+template text: menus, notices, footers. Such lines go, and a document that consists
 mostly of them goes with them. Two simple rules come first: too few words, or
 too many words inside repeated three-word windows.
 """
@@ -21,7 +21,7 @@ from sensorlake.llm.common import WORD, free_name, read_table, set_aside, writte
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 # A line is template text on more than this share of a host's distinct texts, and on more than this many.
-TEMPLATE_SHARE = 0.1
+TEMPLATE_SHARE = 0.01
 TEMPLATE_LEAST = 10
 # A document is depleted when less than this share of its words is its own.
 OWN_SHARE = 0.5
@@ -70,21 +70,33 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.translate(F.lower(F.trim(line)), "123456789", "000000000"))
 
 
-def template_lines(docs: DataFrame, host: str = "source", text: str = "text", share: float = TEMPLATE_SHARE,
-                   least: int = TEMPLATE_LEAST) -> DataFrame:
-    """Per host, the hashes of lines on more than ``share`` of its distinct texts and on more than ``least``.
+def page_lines(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
+    """(host, page, lines) for every distinct text of a host, with the hashes of its different lines."""
+    hashes = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _line_hash))
+    pages = docs.where(F.col(text).isNotNull()).select(F.col(host).alias("host"), _page(text).alias("page"), hashes.alias("lines"))
+    return written(pages.groupBy("host", "page").agg(F.first("lines").alias("lines")), "lines")
+
+
+def _page(text: str) -> Column:
+    return F.xxhash64(text, F.lit(0))
+
 
-    Copies of a text count once. A null host is a host of its own. The list of
-    a host is bounded: it can't exceed the mean number of lines divided by ``share``.
+def template_lines(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_LEAST) -> DataFrame:
+    """(of, template): the lines on more than ``share`` of a host's distinct texts and on more than ``least``.
+
+    Copies of a text count once. A null host is a host of its own.
     """
-    hashes = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _line_hash))
-    pages = docs.where(F.col(text).isNotNull()).select(
-        F.col(host).alias("host"), F.xxhash64(text, F.lit(0)).alias("page"), hashes.alias("lines"))
-    pages = written(pages.groupBy("host", "page").agg(F.first("lines").alias("lines")), "lines")
     totals = pages.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("pages"))
-    seen = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    seen = pages.select("host", F.explode("lines").alias("template")).groupBy("host", "template").agg(F.count(F.lit(1)).alias("n"))
     return seen.where(F.col("n") > least).join(totals, F.col("host").eqNullSafe(F.col("of"))) \
-        .where(F.col("n") > share * F.col("pages")).groupBy("host").agg(F.collect_list("line").alias("template"))
+        .where(F.col("n") > share * F.col("pages")).select(F.col("host").alias("of"), "template")
+
+
+def template_of_pages(pages: DataFrame) -> DataFrame:
+    """(host, page, template) for every text with template lines, with the hashes of these."""
+    lines = pages.select("host", "page", F.explode("lines").alias("line"))
+    return lines.join(written(template_lines(pages), "templates"), F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("template"))) \
+        .groupBy("host", "page").agg(F.collect_list("line").alias("template"))
 
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
@@ -93,11 +105,12 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text") -> DataFram
     Columns of ``docs`` with these names are replaced. A null or empty text
     has no words and fails the word rule.
     """
-    template, of, counts = (free_name(docs, c) for c in ("template", "host", "counts"))
-    # Written first: the planner then knows its size, and the texts stay where they are when it is small.
-    templates = written(template_lines(docs, host, text), "templates").withColumnsRenamed({"template": template, "host": of})
+    template, of, page, counts = (free_name(docs, c) for c in ("template", "host", "page", "counts"))
+    # Always merged: the join then behaves alike at every size.
+    templates = written(template_of_pages(page_lines(docs, host, text)), "page_templates").withColumnsRenamed(
+        {"template": template, "host": of, "page": page}).hint("merge")
     own = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(F.col(template), _line_hash(x)))
-    judged = docs.join(templates, F.col(host).eqNullSafe(F.col(of)), "left") \
+    judged = docs.join(templates, F.col(host).eqNullSafe(F.col(of)) & (_page(text) == F.col(page)), "left") \
         .withColumn(counts, text_counts(text)) \
         .withColumn("own_text", F.when(F.col(template).isNull(), F.col(text)).otherwise(F.array_join(own, "\n")))
     n, repeated = F.col(f"{counts}.n_words"), F.col(f"{counts}.n_repeat_words")
@@ -105,7 +118,7 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text") -> DataFram
     own_words = F.when(F.length("own_text") == F.length(text), n).otherwise(F.regexp_count("own_text", F.lit(WORD)))
     judged = judged.withColumns({c: F.col(f"{counts}.{c}") for c in COUNTS}
                                 | {"base_failed": failed, "kept": ~failed & (own_words >= OWN_SHARE * n)})
-    return judged.drop(template, of, counts)
+    return judged.drop(template, of, page, counts)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,3 +128,13 @@ def test_long_passages_on_one_line_go(spark):
     out = {r.doc_id: r for r in linededup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [out[i].text for i in (1, 2, 4)] == [rows[0][1], "", rows[3][1]]
     assert (out[3].text, out[3].removed_lines) == ("Some other words stand here.  Own end.\nLast  line", 1)
+
+
+def test_notices_on_few_documents_go_and_clean_documents_stay(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")  # lines that differ in digits alone count as equal
+    own = lambda i, n: " ".join(f"own{i}x{k}" for k in range(n)).translate(letters)
+    notice = " ".join(f"notice{k}" for k in range(60)).translate(letters)
+    rows = [(i, f"{notice}\n{own(i, 20)}" if i < 20 else f"Read more\n{own(i, 60)}" if i < 60 else own(i, 60), "a") for i in range(400)]
+    out = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [i for i in range(400) if not out[i].kept] == list(range(20))
+    assert out[5].own_text == own(5, 20) and out[30].own_text == own(30, 60)
