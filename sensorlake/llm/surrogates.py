@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm import given_names
 from sensorlake.llm.common import free_name, read_table, row_key, written
 
-# Given names by script and gender, both to detect names and to replace them.
+# Given names of surrogates by script and gender.
 GIVEN = {
     ("latin", "f"): "Anna Maria Sophie Laura Julia Emma Sarah Lucia Elena Marta Claire Helen Alice Greta Nora Irene".split(),
     ("latin", "m"): "Peter Thomas Michael David Daniel Lukas Martin Pablo Carlos Pierre Henri James Robert Oskar Felix Hugo".split(),
@@ -26,15 +27,23 @@ SYLLABLES = {"latin": "ba den fer gal hol kar lin mor nes pol rit san tor vel we
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+PHONE = (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+         # Without + or brackets: 555-123-4567, 01 23 45 67 89, 020 7946 0958.
+         r"|(?<![\w.,+-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ ./-]\d{3,4}[ .-]?\d{3,5})(?![\w-]|[.,]\d)")
 CARD = r"(?<!\w)[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\d)"
-NAME = r"(?<!\p{L})(?:" + "|".join(n for names in GIVEN.values() for n in names) + r") \p{Lu}\p{Ll}+(?!\p{L})"
+# A name is a listed given name with what follows it, or what follows a title: initials, particles, hyphenated and mixed-case parts.
+TITLE = "(?:Mrs?|Ms|Miss|Dr|Prof|Professor|Herrn?|Frau|Mme|Madame|Monsieur|Señora?|Sra?|Signora?)"
+PART = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:-[\p{L}\p{M}]++)*+"
+MORE = rf"(?: (?:\p{{Lu}}\.|(?:(?:van|von|der|den|de|del|della|di|da|dos|la|le|zu|bin|ibn|al|el|ter) ){{0,3}}{PART}))"
+LISTED = given_names.pattern([n for kind in GIVEN for n in {*GIVEN[kind], *given_names.NAMES[kind]}])
+NAME = (rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{LISTED}(?![\p{{L}}\p{{M}}])(?:-{PART})?{MORE}{{1,4}}+"
+        rf"|(?<=[\p{{L}}.] )(?<=(?<!\p{{L}}){TITLE}\.? )(?!{TITLE}(?!\p{{L}})){PART}{MORE}{{0,4}}+)")
 ENTITY = "|".join([EMAIL, IP, PHONE, CARD, NAME])
 
 
 def _kind(value: Column) -> Column:
     return F.when(value.contains("@"), "email").when(value.rlike(r"^\d+(\.\d+){3}$"), "ip").when(
-        value.rlike(r"^[+(]"), "phone").when(value.rlike(r"^\d"), "card").otherwise("name")
+        value.rlike(f"^(?:{CARD})$"), "card").when(value.rlike(r"^[+(\d]"), "phone").otherwise("name")
 
 
 def _draw(seed: Column, at: Column | int, count: int) -> Column:
@@ -75,10 +84,13 @@ def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
     email = F.concat(_same_format(local, seed, 0), F.when(draw > 2, F.concat(F.lit("."), draw.cast("string"))).otherwise(""),
                      F.lit("@"), site, F.lit(".example.com"))
     octets = [F.when(draw < 4, F.lit(10)).otherwise(_draw(seed, 1, 223) + 1), *[_draw(seed, i, 256) for i in (2, 3, 4)]]
-    given = F.substring_index(value, " ", 1)
-    name = F.lit(None).cast("string")
-    for (script, _), names in GIVEN.items():
-        name = F.when(given.isin(names), F.concat_ws(" ", _pick(seed, 0, names), _family_name(seed, SYLLABLES[script], 3 + draw))).otherwise(name)
+    given = F.regexp_extract(value, r"^[\p{L}\p{M}]+", 0)
+    # After a title, a family name may stand alone or follow a given name that isn't listed.
+    family = lambda script: F.concat(F.when(value.contains(" "), F.concat(_family_name(F.reverse(seed), SYLLABLES[script], F.lit(2)), F.lit(" ")))
+                                     .otherwise(""), _family_name(seed, SYLLABLES[script], 3 + draw))
+    name = F.when(value.rlike(r"^\p{IsCyrillic}"), family("cyrillic")).otherwise(family("latin"))
+    for (script, gender), names in GIVEN.items():
+        name = F.when(given.isin(sorted({*names, *given_names.NAMES[script, gender]})), F.concat_ws(" ", _pick(seed, 0, names), _family_name(seed, SYLLABLES[script], 3 + draw))).otherwise(name)
     country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d\d", 0))
     return F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", *octets)).when(
         kind == "phone", _same_format(value, seed, country)).when(kind == "card", _checked(_same_format(value, seed, 1))).otherwise(name)

@@ -138,3 +138,15 @@ def test_notices_on_few_documents_go_and_clean_documents_stay(spark):
     out = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert [i for i in range(400) if not out[i].kept] == list(range(20))
     assert out[5].own_text == own(5, 20) and out[30].own_text == own(30, 60)
+
+
+def test_names_and_phone_numbers_of_many_forms_are_replaced(spark):
+    # The people and numbers are made up for the test.
+    private = ["John Smith", "Mary Jones", "Anna Maria Schmidt", "Anna McDonald", "Hans-Peter Müller-Lang", "Vincent van der Berg", "John F. O'Hara",
+               "555-123-4567", "020 7946 0958", "01 23 45 67 89"]
+    rows = [(i, f"Call {p}, please.") for i, p in enumerate(private)] + [(20, "Ask Dr. Okonkwo or Mrs Xiu Lee."), (21, "On 2024-01-15 we sold 100 200 300 of The Best.")]
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, p in enumerate(private):
+        assert out[i].replaced == 1 and out[i].text.startswith("Call ") and out[i].text.endswith(", please.")
+        assert not set(p.split()) & set(out[i].text[5:-9].split()) or p[0].isdigit() and p not in out[i].text
+    assert out[20].replaced == 2 and not any(n in out[20].text for n in ("Okonkwo", "Xiu", "Lee")) and out[21].text == rows[-1][1]
