@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import free_name, read_table, row_key, set_aside
+from sensorlake.llm.common import free_name, read_table, row_key, set_aside, written
 
 WINDOW = 3
 
@@ -32,43 +32,54 @@ def _units(text: Column) -> Column:
         lambda u: F.struct(i.alias("line"), u.alias("unit")))))
 
 
-def _hashes(text: Column) -> Column:
-    """Array of (place, hash) of the units with text."""
+def _windows(text: Column) -> Column:
+    """Array of the windows: ``k``, which unit with text begins it, its places ``start`` and ``end``, and its hash ``h``."""
     units = F.filter(F.transform(_units(text), lambda u, i: F.struct(i.alias("at"), F.trim(u["unit"]).alias("unit"))), lambda s: s["unit"] != "")
-    return F.transform(units, lambda s: F.struct(s["at"].alias("at"), F.xxhash64(s["unit"]).alias("h")))
+    hashed = F.transform(units, lambda s: F.struct(s["at"].alias("at"), F.xxhash64(s["unit"]).alias("h")))
+    # The array is bound to a name of the lambda, so that the text is split once and not for every window.
+    return F.flatten(F.transform(F.array(hashed), lambda l: F.transform(
+        F.slice(l, 1, F.greatest(F.size(l) - (WINDOW - 1), F.lit(0))), lambda u, k: F.struct(
+            k.alias("k"), u["at"].alias("start"), F.get(l, k + (WINDOW - 1))["at"].alias("end"),
+            F.xxhash64(*[F.get(l, k + i)["h"] for i in range(WINDOW)]).alias("h")))))
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per text with later occurrences: its key ``row`` and ``covered``, the places of the units to remove.
+    """Per text with later occurrences: its key ``row``, ``covered``, the places of the units to remove, and ``emptied``.
 
     Order is by id (null last), then text, then place. Rows equal in id and
     text are one document. Texts of fewer than three units have no window.
+    ``emptied`` says that no unit with text is left.
     """
-    lines = docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text)).alias("row"), _hashes(F.col(text)).alias("l"))
-    rest = F.greatest(F.size("l") - (WINDOW - 1), F.lit(0))
-    shifted = [F.slice("l", F.lit(1 + k), rest).alias(f"l{k}") for k in range(WINDOW)]
-    windows = lines.where(F.size("l") >= WINDOW).select("id", "row", F.explode(F.arrays_zip(*shifted)).alias("w"))
-    parts = [F.col("w").getField(f"l{k}") for k in range(WINDOW)]
-    place = F.struct(F.col("id").isNull().alias("none"), F.col("id"), F.col("row"), parts[0]["at"].alias("start"))
-    windows = windows.select(place.alias("place"), parts[-1]["at"].alias("end"), F.xxhash64(*[p["h"] for p in parts]).alias("h"))
-    first = windows.groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).where("n > 1")
+    lines = written(docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text)).alias("row"),
+                                _windows(F.col(text)).alias("w")), "windows")
+    # Hashes alone find what repeats; only those windows are then placed, so that most of the corpus travels as eight bytes a window.
+    repeated = lines.select(F.explode("w.h").alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
+    windows = lines.select("id", "row", F.size("w").alias("n"), F.explode("w").alias("w"))
+    place = F.struct(F.col("id").isNull().alias("none"), F.col("id"), F.col("row"), F.col("w.start").alias("start"))
+    windows = written(windows.select("w.h", "row", "n", "w.k", "w.end", place.alias("place")).join(repeated, "h"), "repeated")
+    first = windows.groupBy("h").agg(F.min("place").alias("first"))
     later = windows.join(first, "h").where(F.col("place") != F.col("first"))
-    return later.groupBy("place.row").agg(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence(F.col("place.start"), F.col("end"))))).alias("covered"))
+    union = lambda low, high: F.array_distinct(F.flatten(F.collect_list(F.sequence(low, high))))
+    found = later.groupBy("row").agg(union(F.col("place.start"), F.col("end")).alias("covered"), F.first("n").alias("n"),
+                                     F.size(union(F.col("k"), F.col("k") + (WINDOW - 1))).alias("gone"))
+    return found.select("row", "covered", (F.col("gone") == F.col("n") + (WINDOW - 1)).alias("emptied"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", keep_emptied: bool = True) -> DataFrame:
     """``docs`` with the later occurrences removed from ``text``, and ``removed_lines``, the number of lines that lost text.
 
-    What is left of a line stays a line. A text of which nothing is left becomes empty; null stays null. A column
-    ``removed_lines`` that ``docs`` has already is replaced.
+    What is left of a line stays a line. A text of which nothing is left becomes empty, or goes if ``keep_emptied`` is
+    false; null stays null. A column ``removed_lines`` that ``docs`` has already is replaced.
     """
-    row, covered, units, left = (free_name(docs, c) for c in ("row", "covered", "units", "left"))
-    found = repeated_windows(docs, id_col, text).withColumnsRenamed({"row": row + "_", "covered": covered})
+    row, covered, emptied, units, left = (free_name(docs, c) for c in ("row", "covered", "emptied", "units", "left"))
+    found = repeated_windows(docs, id_col, text).withColumnsRenamed({"row": row + "_", "covered": covered, "emptied": emptied})
     # The key's two halves are joined on one by one, so that they serve as plain join keys.
     key = row_key(F.col(id_col), F.col(text))
     joined = docs.withColumn(row, key).join(
         found, (F.col(row)["a"] == F.col(row + "_")["a"]) & (F.col(row)["b"] == F.col(row + "_")["b"]), "left")
+    if not keep_emptied:
+        # Decided before texts are rebuilt: the planner moves a condition on the new text below, where it is computed again.
+        joined = joined.where(~F.coalesce(F.col(emptied), F.lit(False)))
     changed = F.col(covered).isNotNull()
     joined = joined.withColumn(units, F.when(changed, _units(F.col(text))))
     places = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), F.col(covered))
@@ -78,7 +89,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     kept = F.array_join(F.transform(left, lambda u, i: F.concat(start(u, i), u["unit"])), "")
     gone = F.size(F.array_distinct(F.transform(covered, lambda i: F.get(F.col(units), i)["line"])))
     return joined.withColumns({text: F.when(changed, kept).otherwise(F.col(text)),
-                               "removed_lines": F.when(changed, gone).otherwise(0).cast("long")}).drop(row, row + "_", covered, units, left)
+                               "removed_lines": F.when(changed, gone).otherwise(0).cast("long")}).drop(row, row + "_", covered, emptied, units, left)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,5 +101,5 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def keep_first_lines(docs: DataFrame) -> DataFrame:
     """Documents after the removal; those of which nothing is left go, and ``n_chars`` follows the text."""
     docs, now = set_aside(docs, "removed_lines")
-    left = drop_repeated_lines(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    left = drop_repeated_lines(docs, keep_emptied=False)
     return left.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(n).alias(c) for c, n in now.items()])

@@ -150,3 +150,12 @@ def test_names_and_phone_numbers_of_many_forms_are_replaced(spark):
         assert out[i].replaced == 1 and out[i].text.startswith("Call ") and out[i].text.endswith(", please.")
         assert not set(p.split()) & set(out[i].text[5:-9].split()) or p[0].isdigit() and p not in out[i].text
     assert out[20].replaced == 2 and not any(n in out[20].text for n in ("Okonkwo", "Xiu", "Lee")) and out[21].text == rows[-1][1]
+
+
+def test_long_texts_with_thousands_of_repeated_lines(spark):
+    lines = "\n".join(f"This is line {i} of a long text that was made up." for i in range(4000))
+    rows = [(1, lines), (2, lines), (3, f"{lines}\nOwn words stand here."), (4, "\n\n"), (5, f"  \n{lines}\n ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    out = {r.doc_id: r for r in linededup.keep_first_lines(docs).collect()}
+    assert {i: r.text for i, r in out.items()} == {1: lines, 3: "Own words stand here.", 4: "\n\n"}
+    assert all(r.n_chars == len(r.text) for r in out.values())
