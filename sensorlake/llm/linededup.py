@@ -53,11 +53,12 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     lines = written(docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text)).alias("row"),
                                 _windows(F.col(text)).alias("w")), "windows")
     # Hashes alone find what repeats; only those windows are then placed, so that most of the corpus travels as eight bytes a window.
-    repeated = lines.select(F.explode("w.h").alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
+    # Both sides of a join come straight from a shuffle, so that Spark can split the windows of a very common passage.
+    repeated = written(lines.select(F.explode("w.h").alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h"), "repeated_hashes")
     windows = lines.select("id", "row", F.size("w").alias("n"), F.explode("w").alias("w"))
     place = F.struct(F.col("id").isNull().alias("none"), F.col("id"), F.col("row"), F.col("w.start").alias("start"))
     windows = written(windows.select("w.h", "row", "n", "w.k", "w.end", place.alias("place")).join(repeated, "h"), "repeated")
-    first = windows.groupBy("h").agg(F.min("place").alias("first"))
+    first = written(windows.groupBy("h").agg(F.min("place").alias("first")), "first_windows")
     later = windows.join(first, "h").where(F.col("place") != F.col("first"))
     union = lambda low, high: F.array_distinct(F.flatten(F.collect_list(F.sequence(low, high))))
     found = later.groupBy("row").agg(union(F.col("place.start"), F.col("end")).alias("covered"), F.first("n").alias("n"),

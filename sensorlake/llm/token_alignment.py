@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -62,6 +63,7 @@ class Aligner(dict):
         self.one_bytes = {rank: token for token, rank in known.items()}
         self.two_bytes = [bytes([int(p[3:5], 16)]) if self.two.is_byte(i) else p.replace("▁", " ").encode()
                           for i in range(self.two.vocab_size()) for p in [self.two.id_to_piece(i)]]
+        self.one_sizes, self.two_sizes = {i: len(t) for i, t in self.one_bytes.items()}, [len(t) for t in self.two_bytes]
 
     def __missing__(self, word: str) -> tuple[str, bytes] | None:
         found = self._align(word)
@@ -74,32 +76,38 @@ class Aligner(dict):
     def _align(self, word: str) -> tuple[str, bytes] | None:
         # The second tokenizer puts a space before its input; behind a line feed the word stands as inside a text.
         one, two = self.one.encode_ordinary(word), self.two.encode("\n" + word)[2:]
-        spelt = [[self.one_bytes[i] for i in one], [self.two_bytes[i] for i in two]]
-        if not b"".join(spelt[0]) == b"".join(spelt[1]) == word.encode("utf-8"):
+        size_one, size_two, whole = self.one_sizes, self.two_sizes, word.encode("utf-8")
+        if b"".join([self.two_bytes[i] for i in two]) != whole or b"".join([self.one_bytes[i] for i in one]) != whole:
             return None
         groups, links = [], []
-        i = j = first_i = first_j = 0
-        end_i, end_j = len(spelt[0][0]), len(spelt[1][0])
+        rest_one, rest_two = iter(one), iter(two)
+        a, b = next(rest_one), next(rest_two)
+        end_a, end_b, left, right = size_one[a], size_two[b], str(a), str(b)
         while True:
-            ends_i, ends_j = end_i <= end_j, end_j <= end_i
-            links.append(one[i] << 34 | two[j] << 2 | ends_i << 1 | ends_j)
-            i, j = i + ends_i, j + ends_j
-            if ends_i and ends_j:
-                groups.append(f"{','.join(map(str, one[first_i:i]))}|{','.join(map(str, two[first_j:j]))}")
-                first_i, first_j = i, j
-                if i == len(one):
-                    return ";".join(groups), np.array(links, dtype="<i8").tobytes()
-            if ends_i:
-                end_i += len(spelt[0][i])
-            if ends_j:
-                end_j += len(spelt[1][j])
+            if end_a < end_b:
+                links.append(a << 34 | b << 2 | 2)
+                a = next(rest_one)
+                end_a += size_one[a]
+                left += f",{a}"
+            elif end_b < end_a:
+                links.append(a << 34 | b << 2 | 1)
+                b = next(rest_two)
+                end_b += size_two[b]
+                right += f",{b}"
+            else:
+                links.append(a << 34 | b << 2 | 3)
+                groups.append(f"{left}|{right}")
+                if end_a == len(whole):
+                    return ";".join(groups), array("q", links).tobytes()
+                a, b = next(rest_one), next(rest_two)
+                end_a, end_b, left, right = end_a + size_one[a], end_b + size_two[b], str(a), str(b)
 
     def close(self, text: str) -> tuple:
         """The values of CLOSED for a text that begins and ends where both tokenizers start afresh."""
         words = [self[w] for w in WORD.findall(text)]
         if None in words:
             return False, 0, 0, 0, 0, [], [], ""
-        links = np.frombuffer(b"".join([w[1] for w in words]), dtype="<i8")
+        links = np.frombuffer(b"".join([w[1] for w in words]), dtype="int64")
         one, two = links >> 1 & 1, links & 1
         pairs, times = np.unique(links >> 2, return_counts=True)
         return (True, int(one.sum()), int(two.sum()), int((one & two).sum()), len(links), pairs, times.astype("int32"),

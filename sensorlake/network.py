@@ -53,7 +53,12 @@ def clean_list(items: Iterable[str] | None) -> list[str] | None:
 
 @dataclass(frozen=True)
 class Network:
-    """The seven stored tables as DataFrames."""
+    """The seven stored tables as DataFrames.
+
+    ``nested`` may hold the measurements once more as ``sources.tables`` stores
+    them, by channel and date with their values inside; time-bounded queries
+    then read only the partitions they need.
+    """
 
     countries: DataFrame
     cities: DataFrame
@@ -62,6 +67,7 @@ class Network:
     measurements: DataFrame
     values: DataFrame
     status: DataFrame
+    nested: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Network":
@@ -102,8 +108,9 @@ class Network:
                   .join(reg, F.col("measurement_id") == F.col("_rid"), "left_anti")
                   .join(cal, F.col("calibration_measurement_id") == F.col("_cid"), "left_anti"))
         status = self.status.join(banned, "station_id", "left_anti")
+        nested = None if self.nested is None else self.nested.join(banned, "station_id", "left_anti")
         return replace(self, stations=stations, measurements=measurements, values=values,
-                       status=status)
+                       status=status, nested=nested)
 
     # -- reading views -----------------------------------------------------------
     def channel(self, calibration: bool = False) -> DataFrame:

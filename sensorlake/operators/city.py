@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.codes import CITY_TRIM_ALPHA
 from sensorlake.network import AS_OF, Network, clean_list, read_table, ts_lit
 from sensorlake.operators.filters import since, valid
+from sensorlake.sources.tables import stored_readings
 
 
 def city_readings(net: Network, as_of=AS_OF, lookback: str = "1 hour", city_slugs=None) -> DataFrame:
@@ -15,9 +16,12 @@ def city_readings(net: Network, as_of=AS_OF, lookback: str = "1 hour", city_slug
 
     Columns: city_id, city_slug, dimension, value, station_id.
     """
-    m = since(net.channel(False), "time_measured", as_of, lookback) \
-        .select("measurement_id", "station_id", "location_id")
-    r = valid(net.readings(False, m))
+    if net.nested is not None:
+        r = valid(stored_readings(net.nested, start=ts_lit(as_of) - F.expr(f"INTERVAL {lookback}")))
+    else:
+        m = since(net.channel(False), "time_measured", as_of, lookback) \
+            .select("measurement_id", "station_id", "location_id")
+        r = valid(net.readings(False, m))
     cities = net.cities.select("city_id", F.col("slug").alias("city_slug"))
     slugs = clean_list(city_slugs)
     if slugs is not None:
@@ -73,12 +77,16 @@ def run_city_current(spark: SparkSession, root: str) -> DataFrame:
     return city_current(Network.read(spark, root))
 
 
+def _stations_by_city(net: Network) -> DataFrame:
+    return net.stations.select("location_id") \
+        .join(net.locations.select("location_id", "city_id"), "location_id") \
+        .groupBy("city_id").agg(F.count(F.lit(1)).alias("stations"))
+
+
 def city_station_counts(net: Network, blacklist=None) -> DataFrame:
     """Stations whose current location lies in each city, 0 when none."""
     net = net.without_devices(blacklist)
-    per_city = net.stations.select("location_id") \
-        .join(net.locations.select("location_id", "city_id"), "location_id") \
-        .groupBy("city_id").agg(F.count(F.lit(1)).alias("stations"))
+    per_city = _stations_by_city(net)
     return net.cities.select("city_id", F.col("slug").alias("city_slug")) \
         .join(per_city, "city_id", "left") \
         .select("city_slug", F.coalesce("stations", F.lit(0)).cast("long").alias("stations"))
@@ -137,10 +145,11 @@ def city_features(net: Network, gazetteer: DataFrame, as_of=AS_OF, city_slugs=No
     Coordinates fall back to the gazetteer where a stored one is null or 0.
     """
     from sensorlake.functions.times import local_iso
-    current = city_current(net, as_of, city_slugs, lookback, alpha, blacklist)
-    vals = current.groupBy("city_slug").agg(F.array_sort(F.collect_list(F.struct(
+    net = net.without_devices(blacklist)
+    # Joined by id: a city without a slug keeps its means and its stations.
+    current = trimmed_mean(city_readings(net, as_of, lookback, city_slugs), ["city_id", "dimension"], alpha)
+    vals = current.groupBy("city_id").agg(F.array_sort(F.collect_list(F.struct(
         "dimension", "value", "value_count", "station_count"))).alias("values"))
-    counts = city_station_counts(net, blacklist)
     filled = fill_city_coordinates(
         net.cities.select("city_id", "name", "country_id",
                           F.when(F.col("lat") != 0, F.col("lat")).alias("lat"),
@@ -152,8 +161,7 @@ def city_features(net: Network, gazetteer: DataFrame, as_of=AS_OF, city_slugs=No
     if slugs is not None:
         c = c.filter(F.col("slug").isin(slugs))
     c = c.join(filled, "city_id", "left").join(countries, "country_id", "left") \
-        .join(counts, F.col("slug") == counts["city_slug"], "left").drop("city_slug") \
-        .join(vals, F.col("slug") == vals["city_slug"], "left").drop("city_slug")
+        .join(_stations_by_city(net), "city_id", "left").join(vals, "city_id", "left")
     minute = F.date_trunc("minute", ts_lit(as_of))
     lat = F.when(F.col("lat").isNull() | F.col("lon").isNull() | (F.col("lat") == 0) | (F.col("lon") == 0),
                  F.col("_lat")).otherwise(F.col("lat"))

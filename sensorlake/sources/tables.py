@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from sensorlake.network import Network
 
 VALUES_TYPE = "array<struct<dimension:int,value:double>>"
+STORE_SCHEMA = ("measurement_id long, station_id long, device string, location_id long, time_measured timestamp, time_received timestamp, "
+                f"sensor_model int, values {VALUES_TYPE}, is_calibration boolean, date date")
 
 
 def load_network(net: Network) -> DataFrame:
@@ -49,6 +51,22 @@ def store_network(nested: DataFrame, path: str) -> None:
         .write.mode("overwrite").partitionBy("is_calibration", "date").parquet(path)
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The nested measurements stored at ``path``."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path)
+
+
+def stored_readings(nested: DataFrame, calibration: bool = False, start=None) -> DataFrame:
+    """One row per value of one channel, with its measurement; from ``start`` on, if given.
+
+    Channel and start are conditions on the partition columns too, so that older dates are not read.
+    """
+    rows = nested.filter(F.col("is_calibration") == F.lit(calibration))
+    if start is not None:
+        rows = rows.filter((F.col("date") >= F.to_date(start)) & (F.col("time_measured") >= start))
+    return rows.select(*[c for c in nested.columns if c != "values"], F.inline("values"))
+
+
 def run_load_network(spark: SparkSession, root: str) -> DataFrame:
     from sensorlake.session import job_dir
     out = job_dir(spark, "load_network")
