@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.codes import PLAUSIBLE_BOUNDS
@@ -17,6 +21,31 @@ def since(df: DataFrame, time_col: str, as_of=AS_OF, lookback: str = "1 hour") -
     return df.filter(F.col(time_col) >= ts_lit(as_of) - F.expr(f"INTERVAL {lookback}"))
 
 
+# Ranges of dates in one condition; beyond them the narrowest gaps are read too.
+MOST_RANGES = 64
+
+
+def on_dates_of(batch: DataFrame, time_col: str, stored_col: str = "time_measured") -> Column:
+    """Condition on ``stored_col`` for the UTC dates on which ``batch`` has rows; never true for an empty batch.
+
+    Neighbouring dates form one range. A single row with a wrong old date adds
+    its own day only, so the scan is not widened to everything in between.
+    """
+    day = dt.timedelta(days=1)
+    found = batch.filter(F.col(time_col).isNotNull()).select(F.to_date(time_col).alias("date")).distinct().collect()
+    ranges = []
+    for date in sorted(r["date"] for r in found):
+        if ranges and date <= ranges[-1][1]:
+            ranges[-1][1] = date + day
+        else:
+            ranges.append([date, date + day])
+    while len(ranges) > MOST_RANGES:
+        k = min(range(len(ranges) - 1), key=lambda i: ranges[i + 1][0] - ranges[i][1])
+        ranges[k:k + 2] = [[ranges[k][0], ranges[k + 1][1]]]
+    stored = F.col(stored_col)
+    return reduce(or_, [(stored >= F.lit(low).cast("timestamp")) & (stored < F.lit(high).cast("timestamp")) for low, high in ranges], F.lit(False))
+
+
 def recent_rows(net: Network, as_of=AS_OF, lookback: str = "1 hour") -> DataFrame:
     """Regular measurements measured at or after ``as_of - lookback``."""
     return since(net.channel(False), "time_measured", as_of, lookback) \

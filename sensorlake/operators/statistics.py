@@ -300,8 +300,8 @@ def statistics_snapshot(net: Network, as_of=AS_OF, blacklist=None) -> DataFrame:
     f = measurement_timeframes(net, as_of, blacklist)
     by_source = stations_by_source(net, blacklist).select(
         F.struct(source_label(F.col("source")).alias("k"), F.col("stations").alias("v")).alias("e"))
-    by_country = stations_by_country(net, blacklist).select(
-        F.struct(F.col("country").alias("k"), F.col("stations").alias("v")).alias("e"))
+    by_country = stations_by_country(net, blacklist).groupBy(F.coalesce("country", F.lit("unknown")).alias("k")) \
+        .agg(F.sum("stations").alias("v")).select(F.struct("k", "v").alias("e"))
     models = sensor_model_counts(net, blacklist)
     levels = status_by_level(net, blacklist).select(
         F.struct(F.coalesce("level_key", F.lit("unknown")).alias("k"), F.col("entries").alias("v")).alias("e"))

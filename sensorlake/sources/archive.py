@@ -20,10 +20,24 @@ FIXED_COLUMNS = ("sensor_id", "sensor_type", "location", "lat", "lon", "timestam
 
 
 def newest_fetch(landed_files: DataFrame) -> DataFrame:
-    """One row per path: the content of its newest fetch."""
-    return landed_files.groupBy("path").agg(
-        F.max_by(F.struct("content", "fetched_at"), F.struct("fetched_at", "file_id")).alias("_f")) \
-        .select("path", F.col("_f.content").alias("content"), F.col("_f.fetched_at").alias("fetched_at"))
+    """One row per path: the content of its newest fetch, chosen by the ids alone."""
+    newest = landed_files.groupBy("path").agg(F.max(F.struct("fetched_at", "file_id")).alias("_n")).select("_n.file_id")
+    return landed_files.join(newest, "file_id", "left_semi").select("path", "content", "fetched_at")
+
+
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, content, fetched_at) of the CSV files below ``folder``, plain or gzip-compressed.
+
+    Spark unpacks the files in its tasks. ``path`` is relative to the folder
+    and without ``.gz``; a file that is there in both forms is read once.
+    ``fetched_at`` is the file's time. The folder's own name must not occur again below it.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.substring_index("_metadata.file_path", "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/", -1).alias("name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("content"))
+    files = files.filter(F.col("name").rlike(r"\.csv(\.gz)?$"))
+    plain = files.filter(F.col("name").endswith(".csv")).select(F.concat("name", F.lit(".gz")).alias("name"))
+    return files.join(plain, "name", "left_anti").select(F.regexp_replace("name", r"\.gz$", "").alias("path"), "content", "fetched_at")
 
 
 def archive_lines(files: DataFrame) -> DataFrame:
@@ -42,7 +56,11 @@ def archive_lines(files: DataFrame) -> DataFrame:
 
 def read_archive_csv(landed_files: DataFrame) -> DataFrame:
     """One row per (file, line, dimension) of the newest fetch of every ``.csv`` path."""
-    files = newest_fetch(landed_files.filter(F.col("path").endswith(".csv")))
+    return archive_readings(newest_fetch(landed_files.filter(F.col("path").endswith(".csv"))))
+
+
+def archive_readings(files: DataFrame) -> DataFrame:
+    """One row per (file, line, dimension) of CSV files given as (path, content, fetched_at)."""
     ln = archive_lines(files)
     lat = strip(F.col("cells")[3])
     lon = strip(F.col("cells")[4])

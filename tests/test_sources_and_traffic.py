@@ -138,7 +138,7 @@ def test_export_layouts(spark):
                                    "device string, time timestamp, dimension int, value double")
     rows = series_csv(series).collect()
     assert [(r.device, r.dimension) for r in rows] == [("a", 3), ("a", 7), ("b", 3)]
-    assert rows[0].time_measured == "2024-01-31 00:00"
+    assert rows[0].time_measured == "2024-01-31T01:00+01:00"
     docs = {r.device: [v.dimension for v in r["values"]] for r in nest_series(series).collect()}
     assert docs == {"a": [3, 7], "b": [3]}
     cur = current_stations(net, as_of=T, last_active=86400)
