@@ -16,46 +16,51 @@ def update_cities(cities: DataFrame, countries: DataFrame, changes: DataFrame) -
 
     Returns (result rows: change, slug, accepted, reason, new_slug; the
     updated cities table). The first failing test gives the reason:
-    unknown_city, bad_name, bad_coordinates, unknown_country, slug_clash. A
-    new slug clashes when another city holds it, or an earlier accepted
-    change of another city took it.
+    unknown_city, bad_name, bad_coordinates, unknown_country, slug_clash.
+
+    A change sees the slugs as all earlier ones left them. Changes that share
+    no slug with an earlier open one are decided together, so there are as many
+    steps as changes in the longest chain over the same slugs.
     """
-    c = cities.select(F.col("city_id"), F.col("slug").alias("slug"))
-    codes = countries.select(F.col("country_id").alias("_new_country"), F.upper("code").alias("_code")) \
-        .groupBy("_code").agg(F.min("_new_country").alias("_new_country"))
-    j = changes.join(c, "slug", "left").join(codes, F.upper(F.col("country_code")) == F.col("_code"), "left")
-    new_slug = slugify(F.col("name"))
-    j = j.withColumn("_new_slug", new_slug)
-    holders = cities.select(F.col("slug").alias("_new_slug"), F.col("city_id").alias("_holder"))
-    j = j.join(holders, "_new_slug", "left")
-    name_len = F.length("name")
-    pre = (F.when(F.col("city_id").isNull(), F.lit("unknown_city"))
-           .when(F.col("name").isNull() | (name_len < 1) | (name_len > 255), F.lit("bad_name"))
-           .when((F.col("lat") < -90) | (F.col("lat") > 90) | (F.col("lon") < -180) | (F.col("lon") > 180),
-                 F.lit("bad_coordinates"))
-           .when(F.col("_new_country").isNull(), F.lit("unknown_country"))
-           .when(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("city_id")), F.lit("slug_clash")))
-    j = j.withColumn("_pre", pre)
-    earlier = Window.partitionBy("_new_slug").orderBy("change").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.max(F.when(F.col("_pre").isNull(), F.col("city_id"))).over(earlier)
-    taken_other = F.min(F.when(F.col("_pre").isNull(), F.col("city_id"))).over(earlier)
-    clash = (taken.isNotNull() & (taken != F.col("city_id"))) | (taken_other.isNotNull() & (taken_other != F.col("city_id")))
-    j = j.withColumn("reason", F.coalesce(F.col("_pre"), F.when(clash, F.lit("slug_clash"))))
-    result = j.select("change", "slug", F.col("reason").isNull().alias("accepted"), "reason",
-                      F.when(F.col("reason").isNull(), F.col("_new_slug")).alias("new_slug"))
-    last = Window.partitionBy("city_id").orderBy(F.col("change").desc())
-    applied = j.filter(F.col("reason").isNull()).withColumn("_r", F.row_number().over(last)).filter("_r = 1") \
-        .select("city_id", F.col("name").alias("_name"), F.col("tz").alias("_tz"), F.col("lat").alias("_lat"),
-                F.col("lon").alias("_lon"), "_new_country", "_new_slug")
-    updated = cities.join(applied, "city_id", "left").select(
-        "city_id", F.coalesce("_name", "name").alias("name"), F.coalesce("_new_slug", "slug").alias("slug"),
-        F.when(F.col("_new_slug").isNotNull(), F.col("_tz")).otherwise(F.col("tz")).alias("tz"),
-        F.coalesce("_new_country", "country_id").alias("country_id"),
-        F.when(F.col("_new_slug").isNotNull(), F.col("_lat")).otherwise(F.col("lat")).alias("lat"),
-        F.when(F.col("_new_slug").isNotNull(), F.col("_lon")).otherwise(F.col("lon")).alias("lon"))
+    codes = countries.select(F.col("country_id").alias("_country"), F.upper("code").alias("_code")) \
+        .groupBy("_code").agg(F.min("_country").alias("_country"))
+    todo = changes.join(codes, F.upper(F.col("country_code")) == F.col("_code"), "left").drop("_code") \
+        .withColumn("_slug", slugify(F.col("name"))).checkpoint(eager=True)
+    owners = cities.select("city_id", F.col("slug").alias("_held")).filter("_held is not null")
+    decided = None
+    while not todo.isEmpty():
+        touched = todo.select("change", F.explode(F.array("slug", "_slug")).alias("_s"))
+        first = touched.groupBy("_s").agg(F.min("change").alias("_first"))
+        waiting = touched.join(first, "_s").filter("change > _first").select("change").distinct()
+        ready = todo.join(waiting, "change", "left_anti")
+        now = _decide(ready, owners).checkpoint(eager=True)
+        taken = now.filter("reason is null").select("city_id", F.col("_slug").alias("_held"))
+        owners = owners.join(taken, "city_id", "left_anti").unionByName(taken).checkpoint(eager=True)
+        decided = now if decided is None else decided.unionByName(now)
+        todo = todo.join(now, "change", "left_anti").checkpoint(eager=True)
+    if decided is None:
+        decided = _decide(todo, owners)
+    result = decided.select("change", "slug", F.col("reason").isNull().alias("accepted"), "reason",
+                            F.when(F.col("reason").isNull(), F.col("_slug")).alias("new_slug"))
+    new = F.struct("name", F.col("_slug").alias("slug"), "tz", F.col("_country").alias("country_id"), "lat", "lon")
+    last = decided.filter("reason is null").groupBy("city_id").agg(F.max_by(new, "change").alias("_new"))
+    updated = cities.join(last, "city_id", "left").select("city_id", *[
+        F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in cities.columns if c != "city_id"])
     return result, updated
 
 
+def _decide(changes: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add ``city_id`` and ``reason``, null if accepted, to changes that do not depend on each other."""
+    j = changes.join(owners.withColumnRenamed("_held", "slug"), "slug", "left").join(
+        owners.select(F.col("city_id").alias("_holder"), F.col("_held").alias("_slug")), "_slug", "left")
+    length = F.length("name")
+    return j.withColumn("reason", F.when(F.col("city_id").isNull(), F.lit("unknown_city"))
+                        .when(F.col("name").isNull() | (length < 1) | (length > 255), F.lit("bad_name"))
+                        .when((F.abs("lat") > 90) | (F.abs("lon") > 180), F.lit("bad_coordinates"))
+                        .when(F.col("_country").isNull(), F.lit("unknown_country"))
+                        .when(F.col("_holder") != F.col("city_id"), F.lit("slug_clash")))
+
+
 def rotate_station_keys(stations: DataFrame, changes: DataFrame, min_len: int = MIN_KEY_LENGTH,
                         max_len: int = MAX_KEY_LENGTH) -> tuple[DataFrame, DataFrame]:
     """Validate key changes (change, device, new_apikey); return (results, updated stations).

@@ -61,3 +61,13 @@ def run_update_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     known = nested.filter(F.col("time_received") < ts_lit(SINCE))
     replace_dates(daily_means(stored_readings(known)), f"{folder}/rollup")
     return update_daily_rollup(nested, f"{folder}/rollup")
+
+
+UPDATE_DAILY_ROLLUP_SQL = """
+SELECT m.station_id, CAST(m.time_measured AS DATE) AS date, v.dimension, avg(v.value) AS value, count(v.value) AS value_count,
+       count(v.value) FILTER (WHERE m.time_received < TIMESTAMPTZ '2024-03-25 00:00:00+00') AS previous_count
+FROM measurement_values v JOIN measurements m ON v.measurement_id = m.measurement_id AND NOT m.is_calibration
+WHERE m.station_id IS NOT NULL AND m.time_measured IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING bool_or(m.time_received IS NULL OR m.time_received >= TIMESTAMPTZ '2024-03-25 00:00:00+00')
+"""

@@ -44,3 +44,15 @@ def test_key_rotation(spark):
     assert keys["a"].startswith("sha256:") and "new-key" not in keys["a"] and keys["b"] is None
     import hashlib
     assert keys["a"] == "sha256:" + hashlib.sha256(b"new-key-0000000003").hexdigest()
+
+
+def test_slugs_freed_by_earlier_changes_are_free(spark):
+    cities = spark.createDataFrame([(i, n, n, None, 1, None, None) for i, n in enumerate(["a", "b", "c"], 1)], SCHEMAS["cities"])
+    countries = spark.createDataFrame(GEO["countries"], SCHEMAS["countries"])
+    code = GEO["countries"][0][3]
+    steps = [("a", "n"), ("n", "m"), ("b", "a"), ("c", "a"), ("c", "b"), ("a", ""), (None, "x"), ("m", "M")]
+    changes = spark.createDataFrame([(i, slug, name, None, None, None, code) for i, (slug, name) in enumerate(steps, 1)], CHANGES)
+    result, updated = update_cities(cities, countries, changes)
+    assert [r.reason for r in result.orderBy("change").collect()] == [None, None, None, "slug_clash", None, "bad_name", "unknown_city", None]
+    assert [(r.city_id, r.name, r.slug) for r in updated.orderBy("city_id").collect()] == [(1, "M", "m"), (2, "a", "a"), (3, "b", "b")]
+    assert update_cities(cities, countries, changes.limit(0))[0].count() == 0
