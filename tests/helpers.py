@@ -22,10 +22,10 @@ SCHEMAS = {
 }
 
 GEO = {
-    "countries": [(1, "Austria", "austria", "AT"), (2, "Germany", "germany", "DE")],
-    "cities": [(1, "Vienna", "vienna", "Europe/Vienna", 1, 48.2082, 16.3738),
-               (2, "Berlin", "berlin", "Europe/Berlin", 2, 52.52, 13.405)],
-    "locations": [(1, 48.2082, 16.3738, 100.0, 1, 1), (2, 52.52, 13.405, 50.0, 2, 2)],
+    "countries": [(1, "Slovenia", "slovenia", "SI"), (2, "Norway", "norway", "NO")],
+    "cities": [(1, "Maribor", "maribor", "Europe/Ljubljana", 1, 46.5547, 15.6459),
+               (2, "Bergen", "bergen", "Europe/Oslo", 2, 60.3929, 5.3242)],
+    "locations": [(1, 46.5547, 15.6459, 275.0, 1, 1), (2, 60.3929, 5.3242, 12.0, 2, 2)],
 }
 
 
@@ -58,7 +58,7 @@ class Builder:
 
 
 def statistics_fixture(spark) -> Network:
-    """Four stations, one of them in Vienna: two active now, one last week and one last month."""
+    """Four stations, one of them in Maribor: two active now, one last week and one last month."""
     minute, day = dt.timedelta(minutes=1), dt.timedelta(days=1)
     stations = [(11, "bridge", None, None, T - 20 * day, 3, 2), (12, "garden", "3.1", "g", T - 50 * minute, 1, 1),
                 (13, "roof", "3.2", "r", T - 10 * minute, 2, 2), (14, "school", "2.9", "s", T - 6 * day, 1, 2)]

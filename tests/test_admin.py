@@ -10,23 +10,23 @@ def test_city_changes_in_order(spark):
                                    SCHEMAS["cities"])
     countries = spark.createDataFrame(GEO["countries"], SCHEMAS["countries"])
     changes = spark.createDataFrame([
-        (1, "nowhere", "X", None, None, None, "AT"),
-        (2, "vienna", "", None, None, None, "AT"),
-        (3, "vienna", "Wien", None, 200.0, 16.0, "AT"),
-        (4, "vienna", "Wien", None, 48.2, 16.4, "ZZ"),
-        (5, "vienna", "Berlin", None, 48.2, 16.4, "AT"),
-        (6, "vienna", "Wien", "Europe/Vienna", 48.2, 16.4, "at"),
-        (7, "linz", "Wien", "Europe/Vienna", 48.3, 14.3, "AT"),
-        (8, "berlin", "Berlin Mitte", "Europe/Berlin", 52.5, 13.4, "DE"),
+        (1, "nowhere", "X", None, None, None, "SI"),
+        (2, "maribor", "", None, None, None, "SI"),
+        (3, "maribor", "Lent", None, 200.0, 16.0, "SI"),
+        (4, "maribor", "Lent", None, 48.2, 16.4, "ZZ"),
+        (5, "maribor", "Bergen", None, 48.2, 16.4, "SI"),
+        (6, "maribor", "Lent", "Europe/Vienna", 48.2, 16.4, "si"),
+        (7, "linz", "Lent", "Europe/Vienna", 48.3, 14.3, "SI"),
+        (8, "bergen", "Bergen Mitte", "Europe/Berlin", 52.5, 13.4, "NO"),
     ], CHANGES)
     result, updated = update_cities(cities, countries, changes)
     got = {r.change: (r.accepted, r.reason, r.new_slug) for r in result.collect()}
     assert got == {1: (False, "unknown_city", None), 2: (False, "bad_name", None),
                    3: (False, "bad_coordinates", None), 4: (False, "unknown_country", None),
-                   5: (False, "slug_clash", None), 6: (True, None, "wien"), 7: (False, "slug_clash", None),
-                   8: (True, None, "berlin-mitte")}
+                   5: (False, "slug_clash", None), 6: (True, None, "lent"), 7: (False, "slug_clash", None),
+                   8: (True, None, "bergen-mitte")}
     rows = {r.city_id: (r.name, r.slug) for r in updated.collect()}
-    assert rows == {1: ("Wien", "wien"), 2: ("Berlin Mitte", "berlin-mitte"), 3: ("Linz", "linz")}
+    assert rows == {1: ("Lent", "lent"), 2: ("Bergen Mitte", "bergen-mitte"), 3: ("Linz", "linz")}
 
 
 def test_key_rotation(spark):

@@ -15,9 +15,9 @@ def _inputs(spark):
     b = Builder()
     b.add(21, dt.datetime(2024, 1, 30, 10), 13, {3: 1.0})
     stations = [(22, "later", None, None, T, 3, 1), (21, "first", None, None, T, 3, 1)]
-    one = HEADER + "5;SDS011;9;48.2082;16.3738;2024-01-30T10:00:00;18;9\n5;sds011;9;48.2082;16.3738;2024-01-30T11:00:00;20;10\n" \
-        "5;SDS011;9;1.5;1.5;2024-01-30T11:00:00;20;10\n5;NOPE;9;48.2082;16.3738;2024-01-30T11:00:00;20;10\n"
-    two = HEADER + "5;SDS011;9;48.2082;16.3738;2024-01-30T11:00:00;99;99\n"
+    one = HEADER + "5;SDS011;9;46.5547;15.6459;2024-01-30T10:00:00;18;9\n5;sds011;9;46.5547;15.6459;2024-01-30T11:00:00;20;10\n" \
+        "5;SDS011;9;1.5;1.5;2024-01-30T11:00:00;20;10\n5;NOPE;9;46.5547;15.6459;2024-01-30T11:00:00;20;10\n"
+    two = HEADER + "5;SDS011;9;46.5547;15.6459;2024-01-30T11:00:00;99;99\n"
     files = spark.createDataFrame([(1, "d/a.csv", T, one), (2, "d/b.csv", T, two)], "file_id long, path string, fetched_at timestamp, content string")
     return files, network(spark, stations, b.measurements, b.values)
 

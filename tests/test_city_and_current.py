@@ -57,9 +57,9 @@ def _two_stations(spark, nan=False):
 def test_city_current_two_stations_keep_only_single_value_dimension(spark):
     rows = city_current(_two_stations(spark), as_of=T, lookback="1 hour").collect()
     assert [(r.city_slug, r.dimension, r.value, r.value_count, r.station_count) for r in rows] == [
-        ("vienna", 6, 71.0, 1, 1)]
+        ("maribor", 6, 71.0, 1, 1)]
     counts = {r.city_slug: r.stations for r in city_station_counts(_two_stations(spark)).collect()}
-    assert counts == {"vienna": 2, "berlin": 0}
+    assert counts == {"maribor": 2, "bergen": 0}
 
 
 def test_city_current_blacklist_removes_first(spark):
@@ -91,7 +91,7 @@ def test_current_stations_and_info(spark):
     rows = current_stations(net, as_of=T).collect()
     assert sorted((r.device, r.dimension) for r in rows if r.device == "attic") == [
         ("attic", 3), ("attic", 5)]
-    assert [(r.lat, r.lon, r.height) for r in rows][0] == (48.2082, 16.3738, 100.0)
+    assert [(r.lat, r.lon, r.height) for r in rows][0] == (46.5547, 15.6459, 275.0)
     quiet = [r for r in rows if r.device == "quiet"]
     assert len(quiet) == 1 and quiet[0].dimension is None and quiet[0].calibration is None
     assert current_stations(net, as_of=T + dt.timedelta(hours=2)).count() == 0

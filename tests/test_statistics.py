@@ -18,7 +18,7 @@ def test_fixture_counts(spark):
     f = st.measurement_timeframes(net, as_of=T).first()
     assert (f.last_24h, f.last_7d, f.last_30d) == (2, 4, 6)
     assert {r.source: r.stations for r in st.stations_by_source(net).collect()} == {1: 2, 2: 1, 3: 1}
-    assert {r.country: r.stations for r in st.stations_by_country(net).collect()} == {"Austria": 1, "Germany": 3}
+    assert {r.country: r.stations for r in st.stations_by_country(net).collect()} == {"Slovenia": 1, "Norway": 3}
     models = {(r.channel, r.model_name): r.measurements for r in st.sensor_model_counts(net).collect()}
     assert models == {("regular", "SDS011"): 4, ("regular", "BME280"): 2, ("calibration", "SDS011"): 2}
     assert {r.level_key: r.entries for r in st.status_by_level(net).collect()} == {"level_1": 2, "level_3": 1, None: 1}
@@ -56,7 +56,7 @@ def test_blacklist_correction_equals_filter_then_count(spark):
 def test_top_cities_and_summary(spark):
     net = statistics_fixture(spark)
     top = [(r.rank, r.city, r.stations) for r in st.top_cities(net, n=1).collect()]
-    assert top == [(1, "Berlin", 3)]
+    assert top == [(1, "Bergen", 3)]
     summary = {r.device: r.measurements for r in st.station_summary(net).collect()}
     assert summary == {"bridge": 1, "garden": 1, "roof": 2, "school": 2}
 
