@@ -61,11 +61,13 @@ def tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     mean = F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0))
     state = targets.withColumns({"low": -400.0 / mean, "high": F.lit(2.0), "tilt": F.log(F.greatest(
         F.col("target"), F.lit(1e-9)) / F.greatest("source_size", F.lit(1))) / mean})
+    # Decimals add up to the same sum in any order, so that reruns take the same steps.
+    exact = lambda x: F.sum(x.cast("decimal(38,6)")).cast("double")
     for _ in range(NEWTON_STEPS):
         size, rate = F.col("size"), _rate(F.col("tilt"), F.col("size"))
         words = F.col("n") * size * rate
         sums = sizes.withColumnRenamed("source", "of").join(state, F.col("of").eqNullSafe(F.col("source"))).groupBy("source").agg(
-            F.sum(words).alias("words"), F.sum(F.when(rate < MOST_COPIES, words * size).otherwise(0.0)).alias("slope"))
+            exact(words).alias("words"), exact(F.when(rate < MOST_COPIES, words * size).otherwise(0.0)).alias("slope"))
         sums = sums.withColumnRenamed("source", "of")
         gap = F.col("words") - F.col("target")
         low, high = F.when(gap < 0, F.col("tilt")).otherwise(F.col("low")), F.when(gap >= 0, F.col("tilt")).otherwise(F.col("high"))

@@ -40,19 +40,21 @@ def build_index(vectors: DataFrame, id_col: str, vector: str) -> DataFrame:
     """Rows of (id, vector, nearest): every usable vector with its nearest pivots in order.
 
     Pivots are at most 256 distinct vectors, those with the smallest hashes.
-    Vectors of another length than the first pivot take no part.
+    Only vectors of the most frequent length can be compared; others take no part.
     """
     good = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(usable(F.col("vector")))
+    usual = good.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length = usual["length"] if usual else 0
+    good = good.where(F.size("vector") == length)
     chosen = good.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
-    length = len(chosen[0].vector) if chosen else 0
-    pivots = _unit([r.vector for r in chosen if len(r.vector) == length]) if chosen else np.zeros((1, 1))
+    pivots = _unit([r.vector for r in chosen]) if chosen else np.zeros((1, 1))
 
     def order(batches):
         for batch in batches:
             near = np.argsort(-(_unit(batch["vector"]) @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
             yield batch.assign(nearest=list(near.astype(np.int32)))
 
-    return written(good.where(F.size("vector") == length).mapInPandas(order, "id long, vector array<double>, nearest array<int>"), "index")
+    return written(good.mapInPandas(order, "id long, vector array<double>, nearest array<int>"), "index")
 
 
 def _search(group: pd.DataFrame, most: int) -> pd.DataFrame:

@@ -4,7 +4,7 @@ Documents become token pieces; only those longer than a sequence are cut. The
 pieces are dealt into groups, and several islands evolve solutions for each
 group: best-fit starts them, and a crossover takes whole well-filled sequences
 from one parent, drops the other parent's sequences that hold the same pieces
-and fits the displaced pieces in again. Between rounds each island's best
+and fits the displaced pieces in again, by best-fit or into tight new sequences. Between rounds each island's best
 solution migrates to the next island of its group.
 """
 
@@ -31,7 +31,7 @@ GROUP = 8192
 ISLANDS = 2
 ROUNDS = 2
 POPULATION = 3
-OFFSPRING = 6
+OFFSPRING = 24
 # Words whose ids a task remembers.
 WORDS_KEPT = 500_000
 # Marks that end the run of letters or digits before them.
@@ -45,14 +45,15 @@ class WordIds(dict):
 
     The tokenizer splits at white space and between a letter or digit and the
     marks after it, ignores case and never looks across a split, so a text's ids
-    are those of its words in a row. Strings of special tokens in a text are
-    ordinary text.
+    are those of its words in a row. A text that holds the string of a special
+    token is read whole, since the tokenizer takes that for the token.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.whole, self.tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -80,6 +81,9 @@ class WordIds(dict):
         return found
 
     def of(self, text: str | None) -> bytes:
+        if text and any(s in text for s in self.special):
+            ids = [*self.whole.encode(text, add_special_tokens=False).ids, END_ID]
+            return struct.pack(f"<{len(ids)}I", *ids)
         words = (text or "").encode("utf-8").lower().split()  # bytes: ASCII case and white space only
         return b"".join(map(self.__getitem__, words)) + END_ID.to_bytes(4, "little")
 
@@ -130,6 +134,40 @@ class Packing:
             by_room.setdefault(r, []).append(b)
             mask |= 1 << r
 
+    def fill(self, pieces: list[int], rng: random.Random) -> None:
+        """Open a sequence for the largest piece left and fill it by the one or two that fit best, until none fits; chance decides among equals."""
+        by_size: dict[int, list[int]] = {}
+        for p in pieces:
+            by_size.setdefault(self.sizes[p], []).append(p)
+        mask = sum(1 << size for size in by_size)  # bit s is set while a piece of that size is left
+
+        def take(size: int) -> int:
+            nonlocal mask
+            piece = by_size[size].pop()
+            if not by_size[size]:
+                mask ^= 1 << size
+            return piece
+
+        while mask:
+            first = mask.bit_length() - 1
+            pieces, left = [take(first)], self.room - first
+            while mask & ((1 << (left + 1)) - 1):
+                best, most = (), 0
+                sizes = [s for s in by_size if by_size[s] and s <= left]
+                turn = rng.randrange(len(sizes))
+                for size in sizes[turn:] + sizes[:turn]:
+                    second = (mask & ((1 << (left - size + 1)) - 1)).bit_length() - 1
+                    if second == size and len(by_size[size]) == 1:
+                        second = (mask & ((1 << size) - 1)).bit_length() - 1
+                    if size + max(second, 0) > most:
+                        most, best = size + max(second, 0), (size, second) if second > 0 else (size,)
+                        if most == left:
+                            break
+                pieces += map(take, best)
+                left -= most
+            self.bins.append(pieces)
+            self.left.append(left)
+
     def score(self) -> tuple[int, int]:
         """Fewer sequences first, then fuller ones (sum of squares of the room left)."""
         return len(self.bins), -sum(r * r for r in self.left)
@@ -151,7 +189,11 @@ class Packing:
                 child.left.append(r)
             else:
                 displaced += [p for p in pieces if p not in placed]
-        child.fit(displaced)
+        # Displaced pieces take the room that is left, or fill new sequences tightly.
+        if rng.random() < 0.5:
+            child.fit(displaced)
+        else:
+            child.fill(displaced, rng)
         return child
 
 
@@ -169,10 +211,10 @@ def evolve(sizes: list[int], starts: list[list[int]], seed: int, room: int = SEQ
     least = -(-sum(sizes) // room)
     while len(population) < POPULATION and not any(len(p.bins) == least for p in population):
         new = Packing(sizes, room)
-        if population:  # a random part first, so that solutions differ
-            new.fit(rng.sample(range(len(sizes)), len(sizes) // 4))
-        placed = {p for b in new.bins for p in b}
-        new.fit([p for p in range(len(sizes)) if p not in placed])
+        if population:  # best-fit starts one solution, tight sequences by chance start the others
+            new.fill(list(range(len(sizes))), rng)
+        else:
+            new.fit(list(range(len(sizes))))
         population.append(new)
     population.sort(key=Packing.score)
     for _ in range(OFFSPRING):

@@ -3,7 +3,8 @@
 E-mail addresses, phone, card and IPv4 numbers and personal names are replaced
 by invented values of the same type and format, names also of the same gender
 and script. A secret key decides the surrogate, so a value has the same one
-everywhere. Surrogates that two values share, or that occur as real values,
+everywhere. Names are replaced part by part: whoever shares a family name shares
+its surrogate, so that "Anna Berger" and "Mrs Berger" stay one person. Surrogates that two values share, or that occur as real values,
 are drawn again until all are distinct.
 """
 
@@ -76,8 +77,11 @@ def _checked(card: Column) -> Column:
     return F.concat(F.substring(card, F.lit(1), F.length(card) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
-    """The surrogate of a value at its ``draw``-th attempt; later attempts have more to choose from."""
+def surrogate(kind: Column, value: Column, family: Column, key: str, draw: Column) -> Column:
+    """The surrogate of a value at its ``draw``-th attempt; later attempts have more to choose from.
+
+    ``family`` is the surrogate of a full name's last part.
+    """
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, draw.cast("string"), value), 256)
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     site = F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), domain), 256), 1, 8)
@@ -85,22 +89,23 @@ def surrogate(kind: Column, value: Column, key: str, draw: Column) -> Column:
                      F.lit("@"), site, F.lit(".example.com"))
     octets = [F.when(draw < 4, F.lit(10)).otherwise(_draw(seed, 1, 223) + 1), *[_draw(seed, i, 256) for i in (2, 3, 4)]]
     given = F.regexp_extract(value, r"^[\p{L}\p{M}]+", 0)
-    # After a title, a family name may stand alone or follow a given name that isn't listed.
-    family = lambda script: F.concat(F.when(value.contains(" "), F.concat(_family_name(F.reverse(seed), SYLLABLES[script], F.lit(2)), F.lit(" ")))
-                                     .otherwise(""), _family_name(seed, SYLLABLES[script], 3 + draw))
-    name = F.when(value.rlike(r"^\p{IsCyrillic}"), family("cyrillic")).otherwise(family("latin"))
+    invented = lambda count: F.when(value.rlike(r"^\p{IsCyrillic}"), _family_name(seed, SYLLABLES["cyrillic"], count)).otherwise(
+        _family_name(seed, SYLLABLES["latin"], count))
+    first = invented(2 + draw)  # after a title, a given name need not be listed
     for (script, gender), names in GIVEN.items():
-        name = F.when(given.isin(sorted({*names, *given_names.NAMES[script, gender]})), F.concat_ws(" ", _pick(seed, 0, names), _family_name(seed, SYLLABLES[script], 3 + draw))).otherwise(name)
+        known = given.isin(sorted({*names, *given_names.NAMES[script, gender]}))
+        first = F.when(known, F.concat_ws(" ", _pick(seed, 0, names), F.when(draw > 2, _family_name(seed, SYLLABLES[script], draw)))).otherwise(first)
     country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d\d", 0))
     return F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", *octets)).when(
-        kind == "phone", _same_format(value, seed, country)).when(kind == "card", _checked(_same_format(value, seed, 1))).otherwise(name)
+        kind == "phone", F.concat(_same_format(value, seed, country), F.when(draw > 8, draw.cast("string")).otherwise(""))).when(
+        kind == "card", _checked(_same_format(value, seed, 1))).when(kind == "family", invented(3 + draw)).otherwise(F.concat_ws(" ", first, family))
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(kind, value, surrogate) for distinct rows of (kind, value), no surrogate shared and none a real value."""
+    """(kind, value, surrogate) for distinct rows of (kind, value, family), no surrogate shared and none a real value."""
     named = values.withColumn("draw", F.lit(0))
     while True:
-        named = written(named.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, F.col("draw"))), "surrogates")
+        named = written(named.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("family"), key, F.col("draw"))), "surrogates")
         owner = named.groupBy("surrogate").agg(F.min("value").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         clash = written(named.join(owner, "surrogate", "left").join(real, "surrogate", "left").where(
@@ -108,7 +113,20 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         if clash.isEmpty():
             return named.select("kind", "value", "surrogate")
         named = named.join(clash, ["kind", "value"], "left").select(
-            "kind", "value", (F.col("draw") + F.coalesce("again", F.lit(0))).alias("draw"))
+            "kind", "value", "family", (F.col("draw") + F.coalesce("again", F.lit(0))).alias("draw"))
+
+
+def surrogates_by_part(values: DataFrame, key: str) -> DataFrame:
+    """(kind, value, surrogate) for distinct rows of (kind, value); names keep their family names' surrogates."""
+    last = F.regexp_extract("value", r"[^ ]+$", 0)
+    names = values.where("kind = 'name'").withColumn("last", last)
+    parts = values.where("kind <> 'name'").unionByName(names.select(F.lit("family").alias("kind"), F.col("last").alias("value")).distinct())
+    single = written(distinct_surrogates(parts.withColumn("family", F.lit(None).cast("string")), key), "parts")
+    families = single.where("kind = 'family'").select(F.col("value").alias("last"), F.col("surrogate").alias("family"))
+    named = names.join(families, "last")
+    full = distinct_surrogates(named.where("value <> last").select("kind", "value", "family"), key)
+    return single.where("kind <> 'family'").unionByName(full).unionByName(
+        named.where("value = last").select("kind", "value", F.col("family").alias("surrogate")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -120,7 +138,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     content = row_key(F.col(id_col), F.col(text))
     found = docs.select(content["a"].alias(a), content["b"].alias(b), F.posexplode(F.regexp_extract_all(text, F.lit(ENTITY), 0)).alias("at", "value"))
     found = written(found.distinct().withColumn("kind", _kind(F.col("value"))), "entities")
-    names = distinct_surrogates(found.select("kind", "value").distinct(), key)
+    names = surrogates_by_part(found.select("kind", "value").distinct(), key)
     rows = found.join(names, ["kind", "value"]).groupBy(a, b).agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias(new))
     # Always merged: the join then behaves alike at every size, instead of shuffling the texts from some size on.
     joined = docs.withColumns({a: content["a"], b: content["b"]}).join(written(rows, "replacements").hint("merge"), [a, b], "left")

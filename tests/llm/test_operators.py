@@ -2,9 +2,14 @@
 
 import base64
 import hashlib
+import os
+import random
+import re
+import struct
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sensorlake.llm import linededup, mixing, neardup, neighbours, packing, quality_rules, secrets, sharding, surrogates, warc
 from sensorlake.session import job_dir
@@ -159,3 +164,50 @@ def test_long_texts_with_thousands_of_repeated_lines(spark):
     out = {r.doc_id: r for r in linededup.keep_first_lines(docs).collect()}
     assert {i: r.text for i, r in out.items()} == {1: lines, 3: "Own words stand here.", 4: "\n\n"}
     assert all(r.n_chars == len(r.text) for r in out.values())
+
+
+def test_mentions_of_a_person_share_the_family_name(spark):
+    # The people are made up for the test.
+    rows = [(1, "Anna Berger met Peter Hall. Mrs Berger thanked Dr. Hall and Laura Berger."), (2, "Anna Berger left.")]
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    anna, berger, peter, hall, again, dr, laura, third = re.fullmatch(
+        r"(.+) (\S+) met (.+) (\S+)\. Mrs (\S+) thanked Dr\. (\S+) and (.+) (\S+)\.", out[1]).groups()
+    assert berger == again == third and hall == dr and berger != hall and anna != laura
+    assert out[2] == f"{anna} {berger} left." and not {"Anna Berger", "Berger", "Hall"} & {f"{anna} {berger}", berger, hall}
+
+
+def test_one_vector_of_another_length_does_not_empty_the_index(spark):
+    rows = [(i, [float(i % 7), 1.0, float(i), 2.0]) for i in range(40)] + [(100 + i, [float(i), 1.0, 1.0]) for i in range(5)]
+    assert neighbours.build_index(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v").count() == 40
+
+
+def test_packing_search_comes_near_a_known_optimum():
+    chance = random.Random(1)
+    pieces = []
+    for _ in range(200):  # three pieces that fill a sequence each
+        a = chance.randint(780, 1000)
+        b = chance.randint(512, 2048 - a - 256)
+        pieces += [a, b, 2048 - a - b]
+    best_fit = packing.Packing(pieces, 2048)
+    best_fit.fit(list(range(600)))
+    found = packing.evolve(pieces, [], 1)
+    loads = [0] * (max(found) + 1)
+    for piece, at in zip(pieces, found):
+        loads[at] += piece
+    assert max(loads) <= 2048 and len(loads) <= 203 < len(best_fit.bins)
+    crossed = packing.evolve(pieces, [found, packing.evolve(pieces, [], 2)], 3)
+    assert max(crossed) <= max(found)
+
+
+def test_mix_does_not_depend_on_partitions(spark):
+    sizes = spark.range(4000).select(F.col("id").alias("row"), (F.col("id") * 7 % 90 + 1).alias("size"), (F.col("id") % 5).cast("string").alias("source"))
+    one, two = (sorted((r.row, r.copies) for r in mixing.copies(sizes.repartition(n)).collect()) for n in (3, 7))
+    assert one == two
+
+
+def test_ids_equal_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    words, plain = packing.WordIds(path), Tokenizer.from_file(path)
+    for text in ("Some Words, here. It's 12.5%", "a <|endoftext|> b<|startoftext|>", "<|ENDOFTEXT|> x", "", "Größe  ÉTÉ\tİ."):
+        ids = [*plain.encode(text, add_special_tokens=False).ids, packing.END_ID]
+        assert words.of(text) == struct.pack(f"<{len(ids)}I", *ids)
