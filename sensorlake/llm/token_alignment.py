@@ -30,11 +30,12 @@ PIECES_FILE = "piece_bpe_32k.model"
 # The split pattern that belongs to the rank file.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Characters of a range, fragments composed at a time, and words whose alignment a process remembers.
+# Characters of a range, fragments composed at a time, rows returned at a time, and characters of the words whose alignment
+# a process remembers (about 50 bytes each).
 RANGE = 32_768
 FAN = 16
-WORDS_KEPT = 400_000
-LONGEST_KEPT = 64
+ROWS = 500
+KEPT = 2_500_000
 # Id pairs that are sent to every task; more of them are joined by a shuffle. A pair takes about 40 bytes.
 MOST_SENT = 2_000_000
 
@@ -47,15 +48,18 @@ SUMS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 class Aligner(dict):
-    """Per word with its white space: its groups as text and its links, or None if tokens don't spell it.
+    """Per word with its white space: its groups as text, or None if tokens don't spell it. Its links are in ``links``.
 
     A link is a number: first token's id, second one's, and whether either ends with it.
+    Both hold plain strings and bytes, which Python's garbage collector needn't visit.
     """
 
     def __init__(self, ranks: str, pieces: str):
         import sentencepiece
         import tiktoken
         super().__init__()
+        self.links: dict[str, bytes] = {}
+        self.kept = 0
         with open(ranks, "rb") as lines:
             known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.one = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
@@ -65,20 +69,17 @@ class Aligner(dict):
                           for i in range(self.two.vocab_size()) for p in [self.two.id_to_piece(i)]]
         self.one_sizes, self.two_sizes = {i: len(t) for i, t in self.one_bytes.items()}, [len(t) for t in self.two_bytes]
 
-    def __missing__(self, word: str) -> tuple[str, bytes] | None:
-        found = self._align(word)
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = found
-        return found
+    def __missing__(self, word: str) -> str | None:
+        self[word], self.links[word] = found = self._align(word)
+        self.kept += len(word)
+        return found[0]
 
-    def _align(self, word: str) -> tuple[str, bytes] | None:
+    def _align(self, word: str) -> tuple[str | None, bytes]:
         # The second tokenizer puts a space before its input; behind a line feed the word stands as inside a text.
         one, two = self.one.encode_ordinary(word), self.two.encode("\n" + word)[2:]
         size_one, size_two, whole = self.one_sizes, self.two_sizes, word.encode("utf-8")
         if b"".join([self.two_bytes[i] for i in two]) != whole or b"".join([self.one_bytes[i] for i in one]) != whole:
-            return None
+            return None, b""
         groups, links = [], []
         rest_one, rest_two = iter(one), iter(two)
         a, b = next(rest_one), next(rest_two)
@@ -104,14 +105,19 @@ class Aligner(dict):
 
     def close(self, text: str) -> tuple:
         """The values of CLOSED for a text that begins and ends where both tokenizers start afresh."""
-        words = [self[w] for w in WORD.findall(text)]
-        if None in words:
+        if self.kept > KEPT:
+            self.clear()
+            self.links.clear()
+            self.kept = 0
+        words = WORD.findall(text)
+        groups = [self[w] for w in words]
+        if None in groups:
             return False, 0, 0, 0, 0, [], [], ""
-        links = np.frombuffer(b"".join([w[1] for w in words]), dtype="int64")
+        links = np.frombuffer(b"".join([self.links[w] for w in words]), dtype="int64")
         one, two = links >> 1 & 1, links & 1
         pairs, times = np.unique(links >> 2, return_counts=True)
         return (True, int(one.sum()), int(two.sum()), int((one & two).sum()), len(links), pairs, times.astype("int32"),
-                ";".join([w[0] for w in words]))
+                ";".join(groups))
 
 
 @lru_cache(maxsize=1)
@@ -120,6 +126,13 @@ def _aligner(ranks: str, pieces: str) -> Aligner:
     return Aligner(ranks, pieces)
 
 
+def _small(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts of a few rows, so that their links don't fill the memory."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.iloc[at:at + ROWS].copy()
+
+
 def compose(left: tuple, right: tuple) -> tuple[tuple, tuple | None]:
     """Fragment of two neighbours, and the text that they close as (range before which it stands, text).
 
@@ -211,7 +224,7 @@ def align(docs: DataFrame, ranks: str, pieces: str, id_col: str = "doc_id", text
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _aligner(ranks, pieces)
-        for batch in batches:
+        for batch in _small(batches):
             rows = []
             for of, at, part in zip(batch["of"], batch["at"], batch.pop("text")):
                 before, start, after, inside = "", None, "", part or ""
@@ -229,7 +242,7 @@ def align(docs: DataFrame, ranks: str, pieces: str, id_col: str = "doc_id", text
 
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _aligner(ranks, pieces)
-        for batch in batches:
+        for batch in _small(batches):
             found = pd.DataFrame([known.close(t) for t in batch.pop("text")], columns=["ok", *SUMS, "pairs", "times", "groups"])
             yield pd.concat([batch.reset_index(drop=True), found], axis=1)
 
