@@ -14,7 +14,6 @@ import base64
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,7 +34,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 RANGE = 32_768
 FAN = 16
 ROWS = 500
-KEPT = 2_500_000
+KEPT = 1_500_000
 # Id pairs that are sent to every task; more of them are joined by a shuffle. A pair takes about 40 bytes.
 MOST_SENT = 2_000_000
 
@@ -47,77 +46,81 @@ CLOSED = "ok boolean, n_a long, n_b long, n_groups long, n_links long, pairs arr
 SUMS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-class Aligner(dict):
-    """Per word with its white space: its groups as text, or None if tokens don't spell it. Its links are in ``links``.
+class Aligner:
+    """Both tokenizers, and the alignment of the words that they met lately.
 
-    A link is a number: first token's id, second one's, and whether either ends with it.
-    Both hold plain strings and bytes, which Python's garbage collector needn't visit.
+    Per word with its white space, ``known`` has its groups as text, or None if tokens don't spell it, and ``links`` its
+    links. A link is a number: first token's id, second one's, and which of them ends with it.
     """
 
     def __init__(self, ranks: str, pieces: str):
         import sentencepiece
         import tiktoken
-        super().__init__()
-        self.links: dict[str, bytes] = {}
-        self.kept = 0
         with open(ranks, "rb") as lines:
             known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.one = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
         self.two = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.one_bytes = {rank: token for token, rank in known.items()}
+        self.one_bytes = [token for token, _ in sorted(known.items(), key=lambda item: item[1])]
         self.two_bytes = [bytes([int(p[3:5], 16)]) if self.two.is_byte(i) else p.replace("▁", " ").encode()
                           for i in range(self.two.vocab_size()) for p in [self.two.id_to_piece(i)]]
-        self.one_sizes, self.two_sizes = {i: len(t) for i, t in self.one_bytes.items()}, [len(t) for t in self.two_bytes]
-
-    def __missing__(self, word: str) -> str | None:
-        self[word], self.links[word] = found = self._align(word)
-        self.kept += len(word)
-        return found[0]
-
-    def _align(self, word: str) -> tuple[str | None, bytes]:
-        # The second tokenizer puts a space before its input; behind a line feed the word stands as inside a text.
-        one, two = self.one.encode_ordinary(word), self.two.encode("\n" + word)[2:]
-        size_one, size_two, whole = self.one_sizes, self.two_sizes, word.encode("utf-8")
-        if b"".join([self.two_bytes[i] for i in two]) != whole or b"".join([self.one_bytes[i] for i in one]) != whole:
-            return None, b""
-        groups, links = [], []
-        rest_one, rest_two = iter(one), iter(two)
-        a, b = next(rest_one), next(rest_two)
-        end_a, end_b, left, right = size_one[a], size_two[b], str(a), str(b)
-        while True:
-            if end_a < end_b:
-                links.append(a << 34 | b << 2 | 2)
-                a = next(rest_one)
-                end_a += size_one[a]
-                left += f",{a}"
-            elif end_b < end_a:
-                links.append(a << 34 | b << 2 | 1)
-                b = next(rest_two)
-                end_b += size_two[b]
-                right += f",{b}"
+        self.one_sizes, self.two_sizes = (np.array([len(t) for t in known]) for known in (self.one_bytes, self.two_bytes))
+        # Each id as text, followed by what stands behind it inside a group and at the end of its side.
+        self.texts = [f"{i}{mark}" for known, end in ((self.one_bytes, "|"), (self.two_bytes, ";"))
+                      for i in range(len(known)) for mark in (",", end)]
+        self.known: dict[str, str | None] = {}
+        self.links: dict[str, bytes] = {}
+        self.kept = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Align words that follow each other as in a text, all at once, and remember each."""
+        text = "".join(words)
+        whole = text.encode("utf-8")
+        # The second tokenizer puts a space before its input; behind a line feed the text stands as inside a longer one.
+        one, two = self.one.encode_ordinary(text), self.two.encode("\n" + text)[2:]
+        if self.one.decode_bytes(one) != whole or b"".join(map(self.two_bytes.__getitem__, two)) != whole:
+            if len(words) == 1:
+                self.known[text] = None
             else:
-                links.append(a << 34 | b << 2 | 3)
-                groups.append(f"{left}|{right}")
-                if end_a == len(whole):
-                    return ";".join(groups), array("q", links).tobytes()
-                a, b = next(rest_one), next(rest_two)
-                end_a, end_b, left, right = end_a + size_one[a], end_b + size_two[b], str(a), str(b)
+                for word in words:
+                    self._learn([word])
+            return
+        one, two = np.array(one), np.array(two)
+        ending = np.zeros(len(whole) + 1, dtype="int8")  # per byte offset: 1 if a first token ends there, 2 if a second one, 3 if both
+        ending[np.cumsum(self.one_sizes[one])] = 1
+        ending[np.cumsum(self.two_sizes[two])] += 2
+        offsets = np.flatnonzero(ending)  # a pair of tokens overlaps up to the next end of either
+        ending = ending[offsets]
+        first, second, both = ending & 1, ending >> 1, ending == 3
+        ends_one, ends_two, closed = (np.cumsum(c, dtype="int64") for c in (first, second, both))
+        links = (one[ends_one - first] << 34 | two[ends_two - second] << 2 | ending).tobytes()
+        side = 2 * (closed - both)  # groups in order, in each the first tokens before the second ones
+        first, second = first > 0, second > 0
+        order = np.argsort(np.concatenate([side[first], side[second] + 1]), kind="stable")
+        ids = np.concatenate([2 * one + both[first], 2 * (len(self.one_bytes) + two) + both[second]])[order].tolist()
+        texts = list(map(self.texts.__getitem__, ids))
+        lasts = np.searchsorted(offsets, np.cumsum([len(word.encode("utf-8")) for word in words]))
+        link = token = 0
+        for word, next_link, next_token in zip(words, (lasts + 1).tolist(), (ends_one + ends_two)[lasts].tolist()):
+            self.known[word] = "".join(texts[token:next_token])
+            self.links[word] = links[8 * link:8 * next_link]
+            link, token = next_link, next_token
 
     def close(self, text: str) -> tuple:
         """The values of CLOSED for a text that begins and ends where both tokenizers start afresh."""
-        if self.kept > KEPT:
-            self.clear()
-            self.links.clear()
-            self.kept = 0
         words = WORD.findall(text)
-        groups = [self[w] for w in words]
-        if None in groups:
-            return False, 0, 0, 0, 0, [], [], ""
-        links = np.frombuffer(b"".join([self.links[w] for w in words]), dtype="int64")
-        one, two = links >> 1 & 1, links & 1
+        new = list(dict.fromkeys(word for word in words if word not in self.known))
+        if new:
+            self._learn(new)
+            self.kept += sum(map(len, new))
+        groups = [self.known[word] for word in words]
+        ok = None not in groups
+        links = np.frombuffer(b"".join([self.links[word] for word in words]) if ok else b"", dtype="int64")
+        if self.kept > KEPT:
+            self.known, self.links, self.kept = {}, {}, 0
+        one, two = links & 1, links >> 1 & 1
         pairs, times = np.unique(links >> 2, return_counts=True)
-        return (True, int(one.sum()), int(two.sum()), int((one & two).sum()), len(links), pairs, times.astype("int32"),
-                ";".join(groups))
+        return (ok, int(one.sum()), int(two.sum()), int((one & two).sum()), len(links), pairs, times.astype("int32"),
+                "".join(groups)[:-1] if ok else "")
 
 
 @lru_cache(maxsize=1)
