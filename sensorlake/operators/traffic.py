@@ -149,15 +149,17 @@ def run_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_endpoints(log: DataFrame, start=None, end=None, by: str = "handler", n: int = 25) -> DataFrame:
-    """The ``n`` most requested handlers (or paths) in [start, end)."""
+    """The ``n`` most requested handlers (or paths) in [start, end).
+
+    Copies of a request share its time, so the range is applied at the scan, before they are dropped.
+    """
     if by not in ("handler", "path"):
         raise ValueError("by must be 'handler' or 'path'")
-    r = unique_requests(log)
     if start is not None:
-        r = r.filter(F.col("ts") >= ts_lit(start))
+        log = log.filter(F.col("ts") >= ts_lit(start))
     if end is not None:
-        r = r.filter(F.col("ts") < ts_lit(end))
-    c = r.groupBy(F.col(by).alias("name")).agg(F.count(F.lit(1)).alias("requests"))
+        log = log.filter(F.col("ts") < ts_lit(end))
+    c = unique_requests(log).groupBy(F.col(by).alias("name")).agg(F.count(F.lit(1)).alias("requests"))
     keys = [F.col("requests").desc(), F.col("name").asc_nulls_last()]
     return c.orderBy(*keys).limit(n).select(
         F.row_number().over(Window.orderBy(*keys)).alias("rank"), "name", "requests")

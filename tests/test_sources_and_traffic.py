@@ -88,6 +88,15 @@ def test_request_counts_and_top(spark):
     assert top == [(1, "/city/all", 160), (2, "/health", 80)]
 
 
+def test_top_endpoints_in_a_time_range(spark):
+    # Made-up requests: one shipped twice, one without a handler, one before the range and one at its end.
+    rows = [(1, -1, "/a"), (2, 0, "/b"), (2, 0, "/b"), (3, 30, None), (4, 40, "/b"), (5, 60, "/a")]
+    log = spark.createDataFrame([(i, T + dt.timedelta(minutes=m), h) for i, m, h in rows],
+                                "request_id long, ts timestamp, handler string")
+    top = top_endpoints(log, start=T, end=T + dt.timedelta(hours=1)).collect()
+    assert [tuple(r) for r in top] == [(1, "/b", 2), (2, None, 1)]
+
+
 def test_sliding_rates_count_each_request_per_window(spark):
     r = request_rates(_log(spark)).collect()
     assert sum(x.rate * 300 for x in r) == pytest.approx(400 * 10)
